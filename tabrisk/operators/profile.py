@@ -289,7 +289,9 @@ def pair_density(df: DataFrame, cols: Sequence[str], by: str, bins: int = 20) ->
             binned.append(F.when(F.col(c).isNotNull(), F.lit(0)).alias(f"b_{i}"))
         else:
             width = (hi - lo) / bins
-            binned.append(F.least(F.floor((F.col(c) - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+            # least() skips nulls, so a null value must stay null explicitly.
+            binned.append(F.when(F.col(c).isNotNull(),
+                                 F.least(F.floor((F.col(c) - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)))
                           .cast("int").alias(f"b_{i}"))
     with_bins = base.select("_class", *binned)
     pairs = [F.struct(F.lit(cols[i]).alias("col_x"), F.lit(cols[j]).alias("col_y"),
