@@ -458,3 +458,17 @@ for _name, _text in list(globals().items()):
         for _mark, _test in _MARKS.items():
             _text = _text.replace(_mark, _test)
         globals()[_name] = _text
+
+STREAM_EXAM_INTAKE_SQL = """
+SELECT exam_id, site_id, patient_id, exam_ts, loaded_at, source_file, age, sex, cp, trtbps, chol, fbs, restecg,
+       thalachh, exng, oldpeak, slp, caa, thall, output
+FROM (SELECT *, row_number() OVER (PARTITION BY exam_id ORDER BY loaded_at DESC) AS rn FROM exam_records)
+WHERE rn = 1 AND caa < 4 AND thall > 0
+"""
+
+STREAM_SITE_AUDIT_SQL = """
+SELECT site_id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, count(*) AS rows,
+       count(DISTINCT exam_id) AS distinct_exams,
+       count(*) FILTER (WHERE caa IS NULL OR caa >= 4 OR thall IS NULL OR thall <= 0) AS invalid_rows
+FROM exam_records GROUP BY ALL
+"""
