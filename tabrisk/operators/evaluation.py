@@ -186,3 +186,23 @@ def label_audit(pred: DataFrame, truth: DataFrame, run: str = "run_id", key: str
         F.first("model").alias("model"), F.sum("c").alias("n_predictions"), F.count(F.lit(1)).alias("n_exams"),
         F.count_if(F.col("c") > 1).alias("repeated_exams"), F.count_if(~F.col("present")).alias("missing_exams"),
         F.sum("mismatches").alias("label_mismatches"))
+
+
+def fixed_score_report(df, valid, label: str = "label", score: str = "score", threshold: float = 0.5,
+                       n_buckets: int | None = None):
+    """One row evaluating a stored score as a classifier over the rows passing ``valid``: rows, valid,
+    positive, tp, fp, fn, tn, ties at the threshold and exact ROC AUC (predicting 1 when the score is
+    strictly above the threshold)."""
+    flagged = df.select(F.col(label).alias("label"), F.col(score).alias("score"),
+                        F.coalesce(valid, F.lit(False)).alias("_valid"))
+    kept = flagged.filter("_valid").withColumn("prediction", (F.col("score") > threshold).cast("int")) \
+        .withColumn("_g", F.lit(1))
+    counts = confusion_counts(kept, ["_g"])
+    auc = roc_auc(kept, ["_g"], n_buckets=n_buckets).select("_g", "auc")
+    extra = kept.groupBy("_g").agg(F.count_if(F.col("label") == 1).alias("positive"),
+                                   F.count_if(F.col("score") == threshold).alias("ties_at_half"))
+    totals = flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_valid").alias("valid")) \
+        .withColumn("_g", F.lit(1))
+    out = totals.join(counts, "_g", "left").join(extra, "_g", "left").join(auc, "_g", "left")
+    return out.select("rows", "valid", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                         for c in ("positive", "tp", "fp", "fn", "tn", "ties_at_half")], "auc")

@@ -155,3 +155,12 @@ def model_round_trip(spark: SparkSession, data_dir: str, C: float = 0.055, l1_ra
     again = reloaded.transform(data).select(EXAM_KEY, vector_to_array("probability")[1].alias("reloaded_score"))
     out = first.join(again, EXAM_KEY)
     return out
+
+
+def out_of_fold_metrics(spark: SparkSession, data_dir: str, family: str = "logistic_regression",
+                        params: dict[str, str] | None = None, k: int = 5) -> DataFrame:
+    """One row: accuracy, precision, recall, F1 and ROC AUC of out-of-fold predictions."""
+    from tabrisk.operators.evaluation import classification_metrics
+
+    oof = cross_val_predict(spark, data_dir, family, params, k).withColumn("model", F.lit(family))
+    return classification_metrics(oof, ["model"])
