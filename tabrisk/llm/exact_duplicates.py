@@ -96,7 +96,9 @@ def exact_duplicate_groups(docs: DataFrame, folder: str | None = None, digest: C
 def _by_bytes(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Check every hit against the full bytes of the copy to keep, and regroup texts that differ."""
     hits = members.where("copies > 1").select("doc_id", "keep_id", "digest")
-    texts = docs.select("doc_id", "text").join(hits, "doc_id").select("doc_id", "keep_id", "digest", F.length(F.coalesce("text", F.lit(""))).alias("length"), plain(F.col("text")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text")).join(hits, "doc_id")
+    texts = stored(texts.select("doc_id", "keep_id", "digest", F.length("text").alias("length"), plain(F.col("text")).alias("text")), "digest-hits")
     kept = texts.where("doc_id = keep_id").groupBy("keep_id", "digest").agg(F.max("text").alias("best"))
     differ = stored(texts.join(kept, ["keep_id", "digest"]).where("text <> best").select("doc_id", "digest", "length", "text"), "digest-collisions")
     if differ.isEmpty():
