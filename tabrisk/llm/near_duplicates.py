@@ -30,7 +30,7 @@ from tabrisk.llm.words import mixed, shingle_sets, text_blocks
 BANDS, BINS_PER_BAND = 24, 7
 BINS = BANDS * BINS_PER_BAND
 #: Later rounds take up to this many centres of a bucket at once.
-CENTRES = 8
+CENTRES = 128
 
 
 @lru_cache(maxsize=1)
