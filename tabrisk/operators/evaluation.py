@@ -54,7 +54,7 @@ def roc_auc(pred: DataFrame, by: Sequence[str], label: str = "label", score: str
             n_buckets: int | None = None) -> DataFrame:
     """Exact ROC area per group: P(random positive outscores random negative), ties counting half.
 
-    Returns (by..., n_pos, n_neg, auc); auc is null when a class is absent.
+    Returns (by..., n_pos, n_neg, auc) for every group; auc is null when a class is absent.
     """
     counts = score_counts(pred, by, label, score)
     ranked = running_totals(counts, {"neg": F.col("neg")}, [F.col("score")], F.col("score"), by=by,
@@ -64,8 +64,11 @@ def roc_auc(pred: DataFrame, by: Sequence[str], label: str = "label", score: str
         F.sum(F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("_wins"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-    return agg.select(*by, F.col("n_pos").cast("bigint").alias("n_pos"),
-                      F.col("n_neg").cast("bigint").alias("n_neg"), auc.alias("auc"))
+    scored = agg.select(*by, F.col("n_pos").cast("bigint").alias("n_pos"),
+                        F.col("n_neg").cast("bigint").alias("n_neg"), auc.alias("auc"))
+    if not by:
+        return scored
+    return pred.select(*by).distinct().join(scored, list(by), "left").fillna(0, ["n_pos", "n_neg"])
 
 
 def roc_curve(pred: DataFrame, by: Sequence[str], label: str = "label", score: str = "score",

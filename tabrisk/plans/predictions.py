@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,13 +136,14 @@ def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def append_metrics_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_metrics_ledger(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The metrics ledger after appending one 'oof' entry per run of the stored predictions.
 
-    Each call appends to its own copy of the ledger, created from the given ledger table."""
+    The ledger in ``ledger_dir`` (by default one per data folder) starts from the given ledger table
+    when it is absent; later calls append again."""
     p = predictions(spark, data_dir)
     metrics = run_metrics(p)
-    target = fresh_path(spark, "metric_ledger")
+    target = ledger_dir or job_path(spark, "metric_ledger", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
     return ledger.append_metrics(spark, target, metrics, split="oof",
                                  seed_ledger=read_table(spark, data_dir, "metric_ledger"))
 

@@ -94,7 +94,9 @@ def cross_val_predict_rows(data: DataFrame, folds: DataFrame, family: str, param
         if family == "linear_svm":
             calib = models.scored(model, train, family).select(F.lit(1).alias("_g"), "margin", "label")
             ab = models.platt_scaling(calib, ["_g"]).first()
-            a, b = (ab["a"], ab["b"]) if ab and ab["a"] is not None else (-1.0, 0.0)
+            if ab is None or ab["a"] is None:
+                raise ValueError(f"fold {f}: margins of one class only cannot be calibrated")
+            a, b = ab["a"], ab["b"]
             out = out.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(a) * F.col("margin") + F.lit(b))))
         else:
             out = out.withColumn("margin", F.lit(None).cast("double"))

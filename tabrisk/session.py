@@ -32,13 +32,16 @@ def build_session(app_name: str = "tabrisk", master: str | None = None, shuffle_
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    When the session names none (a local test run), a private folder is created and registered.
+    When the session names none, a local run gets a private folder; on a cluster that is an error, since
+    the machines would not share it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="tabrisk-ckpt-")
     sc.setCheckpointDir(configured)

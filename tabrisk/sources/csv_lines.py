@@ -7,9 +7,10 @@ earlier one in the current view.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.schema import RAW_MEASURES
@@ -26,20 +27,24 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, ["file_name", "received_at"], "left_semi")
 
 
+def _trimmed(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def split_fields(lines: DataFrame, names: Sequence[str] = RAW_MEASURES) -> DataFrame:
     """Data lines (line 1 is the header) with BOM and carriage return stripped, blank lines dropped,
     split on commas with fields trimmed and unquoted. Adds ``fields`` and ``reason`` (null if good)."""
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\uFEFF", ""), "\r$", "")
     body = lines.filter(F.col("line_no") != 1).withColumn("_text", text)
-    body = body.filter(F.trim(F.col("_text")) != "")
+    body = body.filter(_trimmed(F.col("_text")) != "")
     fields = F.transform(F.split(F.col("_text"), ",", -1),
-                         lambda f: F.regexp_replace(F.trim(f), r'^"(.*)"$', "$1"))
+                         lambda f: F.regexp_replace(_trimmed(f), r'^"(.*)"$', "$1"))
     body = body.withColumn("fields", fields)
     k = len(names)
     checks = F.transform(F.sequence(F.lit(0), F.size("fields") - 1), lambda i: (
         (F.element_at("fields", i + 1) == "")
         | F.when(i == DECIMAL_FIELD, F.element_at("fields", i + 1).rlike(_DEC))
-        .otherwise(F.element_at("fields", i + 1).rlike(_INT))))
+        .otherwise(F.element_at("fields", i + 1).rlike(_INT) & F.element_at("fields", i + 1).try_cast("int").isNotNull())))
     bad_value = F.exists(checks, lambda ok: ~ok)
     reason = (F.when(F.size("fields") > k, F.lit("too_many_fields"))
               .when(F.size("fields") < k, F.lit("too_few_fields"))
@@ -48,14 +53,14 @@ def split_fields(lines: DataFrame, names: Sequence[str] = RAW_MEASURES) -> DataF
 
 
 def typed_rows(split: DataFrame, names: Sequence[str] = RAW_MEASURES) -> DataFrame:
-    """Good lines as typed exam rows: file_name, line_no and the measures (empty fields as null)."""
+    """Good lines as typed exam rows: file_name, line_no, the measures (empty fields as null) and received_at."""
     good = split.filter(F.col("reason").isNull())
     cols = []
     for i, n in enumerate(names):
         f = F.element_at("fields", i + 1)
         f = F.when(f != "", f)
         cols.append(f.try_cast("double" if i == DECIMAL_FIELD else "int").alias(n))
-    return good.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols)
+    return good.select("file_name", F.col("line_no").cast("int").alias("line_no"), *cols, "received_at")
 
 
 def rejected_lines(split: DataFrame) -> DataFrame:
@@ -70,29 +75,22 @@ def reject_summary(split: DataFrame) -> DataFrame:
 
 
 def ingest_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Processes deliveries not yet in ``out_dir``'s log: appends parsed rows to ``rows``, malformed
-    lines to ``quarantine`` and the deliveries to ``deliveries``. Each delivery is written under its
-    own partition, so a rerun of an interrupted delivery overwrites only that partition; the log is
-    appended last, so a finished delivery is never processed twice. Returns the current parsed rows
-    (each file's latest processed delivery)."""
+    """Processes deliveries not yet in ``out_dir``'s log: adds parsed rows to ``rows``, malformed lines
+    to ``quarantine`` and the deliveries to ``deliveries``. Every run writes under an id of its own, and
+    the log, written last, names the run that finished a delivery; what a stopped run left is never
+    read. Returns the current parsed rows (each file's latest processed delivery)."""
     log_path = f"{out_dir}/deliveries"
-    deliveries = lines.select("file_name", "received_at").distinct()
+    todo = lines.select("file_name", "received_at").distinct()
     if _exists(spark, log_path):
-        done = spark.read.parquet(log_path)
-        todo = deliveries.join(done, ["file_name", "received_at"], "left_anti")
-    else:
-        todo = deliveries
-    new_lines = lines.join(todo, ["file_name", "received_at"], "left_semi")
-    split = split_fields(new_lines).withColumn("delivery", F.date_format("received_at", "yyyyMMddHHmmssSSSSSS"))
-    split = split.persist()
+        todo = todo.join(spark.read.parquet(log_path), ["file_name", "received_at"], "left_anti")
+    run = uuid.uuid4().hex
+    todo.write.parquet(f"{out_dir}/runs/{run}")
+    todo = spark.read.parquet(f"{out_dir}/runs/{run}")
+    split = split_fields(lines.join(todo, ["file_name", "received_at"], "left_semi")).persist()
     try:
-        (typed_rows(split).join(split.select("file_name", "line_no", "received_at", "delivery"), ["file_name", "line_no"])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
-         .parquet(f"{out_dir}/rows"))
-        (rejected_lines(split).withColumn("delivery", F.date_format("received_at", "yyyyMMddHHmmssSSSSSS"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
-         .parquet(f"{out_dir}/quarantine"))
-        todo.write.mode("append").parquet(log_path)
+        typed_rows(split).write.parquet(f"{out_dir}/rows/run={run}")
+        rejected_lines(split).write.parquet(f"{out_dir}/quarantine/run={run}")
+        todo.withColumn("run", F.lit(run)).write.mode("append").parquet(log_path)
     finally:
         split.unpersist()
     return current_rows(spark, out_dir)
@@ -100,11 +98,11 @@ def ingest_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
 
 def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Parsed rows of each file's latest processed delivery."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
     log = spark.read.parquet(f"{out_dir}/deliveries")
-    latest = log.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
-    cur = rows.join(latest, ["file_name", "received_at"], "left_semi")
-    return cur.select("file_name", "line_no", *RAW_MEASURES)
+    latest = log.groupBy("file_name").agg(F.max_by(F.struct("received_at", "run"), "received_at").alias("last"))
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    current = rows.join(latest.select("file_name", "last.*"), ["file_name", "received_at", "run"], "left_semi")
+    return current.select("file_name", "line_no", *RAW_MEASURES)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -26,10 +26,9 @@ def align_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     ra = right.groupBy(key).agg(F.count(F.lit(1)).alias("_nr"), F.first(F.struct(*rcols)).alias("_r"))
     joined = la.join(ra, key, "full_outer")
     ok = (F.coalesce("_nl", F.lit(0)) == 1) & (F.coalesce("_nr", F.lit(0)) == 1)
-    checked = F.when(ok, F.col(key)).otherwise(
-        F.raise_error(F.concat(F.lit("unmatched or repeated key when pairing rows: "), F.col(key).cast("string")))
-        .cast(left.schema[key].dataType))
-    return joined.select(checked.alias(key), *[F.col("_l")[c].alias(c) for c in lcols],
+    fault = F.raise_error(F.concat(F.lit("unmatched or repeated key when pairing rows: "), F.col(key).cast("string")))
+    checked = joined.filter(F.when(ok, F.lit(True)).otherwise(fault.cast("boolean")))
+    return checked.select(key, *[F.col("_l")[c].alias(c) for c in lcols],
                          *[F.col("_r")[c].alias(c) for c in rcols])
 
 
