@@ -387,3 +387,29 @@ def shapiro_wilk(df: DataFrame, cols: Sequence[str], n_buckets: int | None = Non
         .when(F.col("n") <= 11, p_small).otherwise(norm_sf(F.col("_zl")))
     return with_w.select("column", F.col("n").cast("bigint").alias("n"), "w", p.cast("double").alias("p_value"),
                          (F.col("n") <= reliable_max).alias("p_value_reliable"))
+
+
+def distribution_drift(counts: DataFrame, period: str) -> DataFrame:
+    """How far each period's values of a column lie from the baseline's.
+
+    ``counts`` has (period, column, value, rows), the baseline's period being null, and should be a stored
+    table, as it is read several times. Returns (period, column, n, null_share, mean, ks) of every other
+    period; ks is the largest distance between the two cumulative shares, null when either side has no values.
+    """
+    by = [period, "column"]
+    later = counts.filter(F.col(period).isNotNull())
+    filled = F.when(F.col("value").isNotNull(), F.col("rows"))
+    stats = later.groupBy(*by).agg(
+        F.coalesce(F.sum(filled), F.lit(0)).alias("n"), F.sum("rows").alias("_all"),
+        F.sum(F.col("value") * F.col("rows")).alias("_sum"))
+    known = later.filter("value is not null")
+    base = counts.filter(F.col(period).isNull() & F.col("value").isNotNull()).select("column", "value", F.col("rows").alias("base"))
+    # Both sides on one axis: each period gets a copy of the baseline's counts.
+    axis = known.select(*by, "value", F.col("rows").alias("own"), F.lit(0).cast("bigint").alias("base")).unionByName(
+        known.select(*by).distinct().join(base, "column").select(*by, "value", F.lit(0).cast("bigint").alias("own"), "base"))
+    axis = axis.groupBy(*by, "value").agg(F.sum("own").alias("own"), F.sum("base").alias("base"))
+    ranked = running_totals(axis, {"own": F.col("own"), "base": F.col("base")}, [F.col("value")], F.col("value"), by=by, with_totals=True)
+    share = {w: F.try_divide((F.col(f"{w}_before") + F.col(w)).cast("double"), F.col(f"{w}_total").cast("double")) for w in ("own", "base")}
+    ks = ranked.groupBy(*by).agg(F.max(F.abs(share["own"] - share["base"])).alias("ks"))
+    return stats.join(ks, by, "left").select(
+        *by, "n", (1 - F.col("n") / F.col("_all")).alias("null_share"), F.try_divide(F.col("_sum"), F.col("n")).alias("mean"), "ks")

@@ -7,8 +7,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.functions.columns import nan_to_null
 from tabrisk.operators import evaluation as ev
 from tabrisk.operators.cleaning import latest_versions
+from tabrisk.operators.models import platt_scaling
 from tabrisk.schema import EXAM_KEY
 from tabrisk.session import fresh_path, job_path
 from tabrisk.sources import ledger
@@ -153,10 +155,58 @@ def model_leaderboard(spark: SparkSession, data_dir: str, split: str = "oof") ->
     return ledger.leaderboard(read_table(spark, data_dir, "metric_ledger"), split)
 
 
+def _svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SVM predictions with NaN margins as null, stored once for fits that read them many times."""
+    path = fresh_path(spark, "svm_margins")
+    svm = predictions(spark, data_dir).filter(F.col("model") == "linear_svm")
+    svm.select("pred_id", RUN, "label", nan_to_null("margin").alias("margin"), "score").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platt's sigmoid (a, b) for each SVM run's margins."""
-    from tabrisk.operators.models import platt_scaling
+    return platt_scaling(_svm_margins(spark, data_dir).filter("margin is not null"), [RUN])
+
+
+def platt_calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SVM prediction's probability by its run's fitted sigmoid, next to the stored score.
+
+    run_gap is the run's mean distance between the two. A run whose margins cover one class only has no
+    sigmoid, so its probabilities are null."""
+    margins = _svm_margins(spark, data_dir)
+    fitted = platt_scaling(margins.filter("margin is not null"), [RUN]).select(RUN, "a", "b")
+    calibrated = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("a") * F.col("margin") + F.col("b")))
+    scored = margins.join(fitted, RUN, "left").select(*margins.columns, calibrated.alias("calibrated"))
+    scored = scored.withColumn("difference", F.col("calibrated") - nan_to_null("score"))
+    gaps = scored.groupBy(RUN).agg(F.avg(F.abs("difference")).alias("run_gap"))
+    return scored.join(gaps, RUN).select("pred_id", RUN, "label", "margin", "score", "calibrated", "difference", "run_gap")
+
 
-    p = predictions(spark, data_dir).filter((F.col("model") == "linear_svm") & F.col("margin").isNotNull()
-                                            & ~F.isnan("margin"))
-    return platt_scaling(p, [RUN], margin="margin", label="label")
+def calibration_report(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Predicted risk against the observed share of positives, per run and score bin and per run (bin null).
+
+    Bins have equal width and a score of 1 falls in the last one; rows without a score are left out."""
+    scored = predictions(spark, data_dir).filter(nan_to_null("score").isNotNull())
+    scored = scored.withColumn("bin", F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int"))
+    return scored.groupingSets([[RUN, "bin"], [RUN]], RUN, "bin").agg(
+        F.min("model").alias("model"), F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("int")).alias("positive_share"),
+        F.avg((F.col("score") - F.col("label")) * (F.col("score") - F.col("label"))).alias("brier"))
+
+
+def patient_leakage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and ROC area of each run, apart for exams whose patient also has an exam in another fold.
+
+    The model that predicted such an exam was trained on its patient. Predictions of unknown exams are
+    left out."""
+    raw = read_table(spark, data_dir, "exam_records")
+    patients = latest_versions(raw.select(EXAM_KEY, "loaded_at", "patient_id"), columns=["loaded_at", "patient_id"])
+    known = predictions(spark, data_dir).join(patients.select(EXAM_KEY, "patient_id"), EXAM_KEY)
+    spread = known.groupBy(RUN, "patient_id").agg((F.min("fold") < F.max("fold")).alias("exposed"))
+    path = fresh_path(spark, "patient_exposure")
+    known.join(spread, [RUN, "patient_id"]).select(RUN, "exposed", "model", "patient_id", "label", "prediction", "score").write.parquet(path)
+    rows, by = spark.read.parquet(path), [RUN, "exposed"]
+    counts = rows.groupBy(*by).agg(
+        F.min("model").alias("model"), F.count(F.lit(1)).alias("n"), F.count_distinct("patient_id").alias("patients"),
+        F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy"))
+    return counts.join(ev.roc_auc(rows, by).select(*by, F.col("auc").alias("roc_auc")), by)

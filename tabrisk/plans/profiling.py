@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import utc_timestamp_literal
+from tabrisk.functions.columns import utc_date, utc_timestamp_literal
 from tabrisk.operators import profile
 from tabrisk.operators.cleaning import cleaned_exams
 from tabrisk.operators.scaler import ScalerModel, fit_scaler as fit_scaler_table
 from tabrisk.schema import CATEGORICAL, EXAM_KEY, NUMERIC, RAW_FEATURES, RAW_MEASURES
+from tabrisk.session import fresh_path
 from tabrisk.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -111,3 +112,13 @@ def apply_scaler_to_new_exams(spark: SparkSession, data_dir: str, cutoff: dt.dat
     scaler = ScalerModel.from_table(fit_scaler_table(before, RAW_FEATURES))
     scaled = scaler.transform(after, RAW_FEATURES, keep=[EXAM_KEY, "output"])
     return scaled.select(EXAM_KEY, *RAW_FEATURES, F.col("output").cast("double").alias("output"))
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Missing values, mean and distance from the exams loaded before the cutoff, per later load month and measure."""
+    clean = _clean(spark, data_dir, RAW_MEASURES, extra=("loaded_at",))
+    month = F.when(F.col("loaded_at") >= utc_timestamp_literal(cutoff), F.trunc(utc_date("loaded_at"), "month"))
+    long = clean.withColumn("month", month).unpivot(["month"], RAW_MEASURES, "column", "value")
+    path = fresh_path(spark, "monthly_values")
+    long.groupBy("month", "column", "value").agg(F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return profile.distribution_drift(spark.read.parquet(path), "month")

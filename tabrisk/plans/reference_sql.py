@@ -374,6 +374,44 @@ SELECT run_id, model, n_rows, (tp + tn) / n_rows AS accuracy,
 FROM c LEFT JOIN a USING (run_id)
 """
 
+CALIBRATION_REPORT_SQL = f"""
+WITH p AS (SELECT *, least(floor(score * 10), 9)::INTEGER AS bin FROM {_PRED} WHERE NOT @NAN_SCORE@)
+SELECT run_id, bin, min(model) AS model, count(*) AS n, avg(score) AS mean_score, avg((label = 1)::INTEGER) AS positive_share,
+       avg((score - label) ** 2) AS brier
+FROM p GROUP BY GROUPING SETS ((run_id, bin), (run_id))
+"""
+
+PATIENT_LEAKAGE_BY_RUN_SQL = f"""
+WITH cur AS (SELECT * FROM (SELECT exam_id, patient_id, row_number() OVER (PARTITION BY exam_id ORDER BY loaded_at DESC) AS rn
+                            FROM exam_records) WHERE rn = 1),
+p AS (SELECT p.*, patient_id FROM {_PRED} p JOIN cur USING (exam_id)),
+e AS (SELECT *, EXISTS (SELECT 1 FROM p o WHERE o.run_id = p.run_id AND o.patient_id = p.patient_id AND o.fold <> p.fold) AS exposed FROM p),
+s AS (SELECT * FROM e WHERE NOT @NAN_SCORE@),
+a AS (
+  SELECT x.run_id, x.exposed, avg(CASE WHEN x.score > y.score THEN 1 WHEN x.score = y.score THEN 0.5 ELSE 0 END) AS auc
+  FROM s x JOIN s y ON x.run_id = y.run_id AND x.exposed = y.exposed AND x.label = 1 AND y.label = 0 GROUP BY ALL)
+SELECT e.run_id, e.exposed, min(model) AS model, count(*) AS n, count(DISTINCT patient_id) AS patients,
+       avg((prediction = label)::INTEGER) AS accuracy, any_value(a.auc) AS roc_auc
+FROM e LEFT JOIN a ON a.run_id = e.run_id AND a.exposed = e.exposed GROUP BY e.run_id, e.exposed
+"""
+
+FEATURE_DRIFT_BY_MONTH_SQL = f"""
+WITH {CLEANED_EXAMS_CTE},
+m AS (SELECT * EXCLUDE (exam_id, site_id, exam_ts, loaded_at),
+             CASE WHEN timezone('UTC', loaded_at) >= TIMESTAMP '2026-01-01' THEN date_trunc('month', timezone('UTC', loaded_at))::DATE END AS month
+      FROM clean),
+l AS (SELECT month, "column", value FROM m UNPIVOT INCLUDE NULLS (value FOR "column" IN (
+        age, sex, cp, trtbps, chol, fbs, restecg, thalachh, exng, oldpeak, slp, caa, thall, output))),
+v AS (SELECT DISTINCT "column", value FROM l WHERE value IS NOT NULL),
+b AS (SELECT v."column", v.value, avg((l.value <= v.value)::INTEGER) AS share
+      FROM v JOIN l ON l."column" = v."column" AND l.month IS NULL AND l.value IS NOT NULL GROUP BY ALL),
+o AS (SELECT l.month, v."column", v.value, avg((l.value <= v.value)::INTEGER) AS share
+      FROM v JOIN l ON l."column" = v."column" AND l.month IS NOT NULL AND l.value IS NOT NULL GROUP BY ALL),
+k AS (SELECT month, "column", max(abs(o.share - b.share)) AS ks FROM o JOIN b USING ("column", value) GROUP BY ALL)
+SELECT l.month, l."column", count(l.value) AS n, 1 - count(l.value) / count(*) AS null_share, avg(l.value) AS mean, any_value(k.ks) AS ks
+FROM l LEFT JOIN k ON k.month = l.month AND k."column" = l."column" WHERE l.month IS NOT NULL GROUP BY l.month, l."column"
+"""
+
 MODEL_LEADERBOARD_SQL = """
 WITH e AS (SELECT DISTINCT ON (entry_id) * FROM metric_ledger WHERE split = 'oof' ORDER BY entry_id),
 latest AS (

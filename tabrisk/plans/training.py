@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import utc_timestamp_literal
 from tabrisk.operators import models
 from tabrisk.operators.cleaning import cleaned_exams
+from tabrisk.operators.evaluation import classification_metrics
 from tabrisk.operators.ranking import stratified_folds
 from tabrisk.operators.scaler import ScalerModel, fit_scaler, save_scaler
 from tabrisk.plans.prepare import prepared_exams, standardized
 from tabrisk.schema import EXAM_KEY, FEATURES, LABEL, RAW_FEATURES, RAW_MEASURES
-from tabrisk.session import job_path
+from tabrisk.session import fresh_path, job_path
 from tabrisk.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -122,14 +123,10 @@ def cross_val_predict(spark: SparkSession, data_dir: str, family: str = "logisti
     return out.select(EXAM_KEY, "fold", "label", "prediction", "score")
 
 
-def score_new_exams(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
-                    C: float = 0.055, l1_ratio: float = 0.8) -> DataFrame:
-    """Scaler and logistic model fitted on exams loaded before the cutoff, stored, then used to score
-    the exams loaded from the cutoff on (complete rows only)."""
-    clean = cleaned_exams(read_table(spark, data_dir, "exam_records"), RAW_MEASURES, extra=("loaded_at",))
-    clean = clean.dropna(subset=RAW_MEASURES)
-    cut = utc_timestamp_literal(cutoff)
-    before, after = clean.filter(F.col("loaded_at") < cut), clean.filter(F.col("loaded_at") >= cut)
+def _scoring_model(spark: SparkSession, clean: DataFrame, cutoff: dt.datetime, C: float,
+                   l1_ratio: float) -> tuple[ScalerModel, LogisticRegressionModel]:
+    """Scaler and logistic model fitted on the exams loaded before the cutoff, stored and loaded back."""
+    before = clean.filter(F.col("loaded_at") < utc_timestamp_literal(cutoff))
     scaler_path, model_path = job_path(spark, "scoring", "scaler"), job_path(spark, "scoring", "model")
     save_scaler(fit_scaler(before, RAW_FEATURES), scaler_path)
     scaler = ScalerModel.from_table(spark.read.parquet(scaler_path))
@@ -138,11 +135,43 @@ def score_new_exams(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DE
                                  float(train.count()))
     est.setMaxIter(1000).setTol(1e-10).fit(train).write().overwrite().save(model_path)
     train.unpersist()
-    model = LogisticRegressionModel.load(model_path)
-    new = complete_rows(standardized(after, scaler))
+    return scaler, LogisticRegressionModel.load(model_path)
+
+
+def score_new_exams(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                    C: float = 0.055, l1_ratio: float = 0.8) -> DataFrame:
+    """Scaler and logistic model fitted on exams loaded before the cutoff, stored, then used to score
+    the exams loaded from the cutoff on (complete rows only)."""
+    clean = cleaned_exams(read_table(spark, data_dir, "exam_records"), RAW_MEASURES, extra=("loaded_at",))
+    clean = clean.dropna(subset=RAW_MEASURES)
+    scaler, model = _scoring_model(spark, clean, cutoff, C, l1_ratio)
+    new = complete_rows(standardized(clean.filter(F.col("loaded_at") >= utc_timestamp_literal(cutoff)), scaler))
     return models.scored(model, new, "logistic_regression").select(EXAM_KEY, "score", "prediction")
 
 
+def patient_risk_trend(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
+                       C: float = 0.055, l1_ratio: float = 0.8) -> DataFrame:
+    """Each patient's predicted risk at their latest exam and its change since the exam before.
+
+    The model is that of ``score_new_exams``; it scores every complete exam. The last two exams come
+    from two aggregations, so a patient with very many exams needs no task of their own."""
+    clean = cleaned_exams(read_table(spark, data_dir, "exam_records"), RAW_MEASURES, extra=("loaded_at", "patient_id", "exam_ts"))
+    clean = clean.dropna(subset=RAW_MEASURES)
+    scaler, model = _scoring_model(spark, clean, cutoff, C, l1_ratio)
+    scores = models.scored(model, complete_rows(standardized(clean, scaler)), "logistic_regression").select(EXAM_KEY, "score")
+    path = fresh_path(spark, "patient_scores")
+    clean.select(EXAM_KEY, "patient_id", "exam_ts").join(scores, EXAM_KEY).write.parquet(path)
+    exams = spark.read.parquet(path)
+    newest = F.max(F.struct("exam_ts", EXAM_KEY, "score"))
+    last = exams.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_exams"), newest.alias("last"))
+    earlier = exams.join(last.select(F.col("last.exam_id").alias(EXAM_KEY)), EXAM_KEY, "left_anti")
+    previous = earlier.groupBy("patient_id").agg(newest.alias("previous"))
+    return last.join(previous, "patient_id", "left").select(
+        "patient_id", "n_exams", "last.exam_id", "last.exam_ts", "last.score",
+        F.col("previous.exam_id").alias("previous_exam_id"), F.col("previous.score").alias("previous_score"),
+        (F.col("last.score") - F.col("previous.score")).alias("change"))
+
+
 def model_round_trip(spark: SparkSession, data_dir: str, C: float = 0.055, l1_ratio: float = 0.8) -> DataFrame:
     """Fits the logistic model, saves it (overwriting), loads it in a new session and checks that
     both score every training row; returns (exam_id, score, reloaded_score)."""
@@ -161,8 +190,9 @@ def model_round_trip(spark: SparkSession, data_dir: str, C: float = 0.055, l1_ra
 
 def out_of_fold_metrics(spark: SparkSession, data_dir: str, family: str = "logistic_regression",
                         params: dict[str, str] | None = None, k: int = 5) -> DataFrame:
-    """One row: accuracy, precision, recall, F1 and ROC AUC of out-of-fold predictions."""
-    from tabrisk.operators.evaluation import classification_metrics
-
-    oof = cross_val_predict(spark, data_dir, family, params, k).withColumn("model", F.lit(family))
-    return classification_metrics(oof, ["model"])
+    """One row: size, positives, accuracy, precision, recall, F1 and ROC AUC of the pooled out-of-fold predictions."""
+    path = fresh_path(spark, "out_of_fold")
+    cross_val_predict(spark, data_dir, family, params, k).withColumn("model", F.lit(family)).write.parquet(path)
+    found = classification_metrics(spark.read.parquet(path), ["model"])
+    return found.select(F.col("n").alias("n_rows"), (F.col("tp") + F.col("fn")).alias("positives"), "accuracy", "precision",
+                        "recall", "f1_score", "roc_auc")
