@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 20
-KNOWN_WORDS = 1 << 20
+#: The library keeps far more than a word's bytes until a batch is counted, so it gets small batches.
+LIBRARY_BYTES = 1 << 16
+KNOWN_WORDS = 1 << 18
 WORD_END = re.compile(rb"(?<=[A-Za-z0-9])([.,]+)(?=[\s]|$)")
 
 
@@ -45,14 +47,14 @@ class WordCounter:
         if len(self._known) + len(new) > KNOWN_WORDS:
             self._known = {}
             new = set().union(*words)
-        for batch in batches_by_bytes(sorted(new, key=len)):
+        for batch in batches_by_bytes(sorted(new, key=len), LIBRARY_BYTES):
             found = self._tokenizer.encode_batch_fast([word.decode() for word in batch], add_special_tokens=False)
             self._known.update(zip(batch, map(len, found)))
         known = self._known.__getitem__
         return [sum(map(known, parts)) for parts in words]
 
 
-def batches_by_bytes(texts: list[bytes], most: int = BATCH_BYTES) -> Iterator[list[bytes]]:
+def batches_by_bytes(texts: Iterable[bytes], most: int = BATCH_BYTES) -> Iterator[list[bytes]]:
     """Consecutive texts in lists of up to ``most`` bytes; a longer text stands alone."""
     batch, size = [], 0
     for text in texts:
@@ -77,7 +79,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
         counter = _counter(vocabulary)
         for batch in batches:
             ids, first = batch.column(0), 0
-            for texts in batches_by_bytes(batch.column(1).to_pylist()):
+            for texts in batches_by_bytes(text.as_py() for text in batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, len(texts)), pa.array(map(len, texts), pa.int64()), pa.array(counter.count(texts), pa.int64())],
                     ["doc_id", "n_bytes", "n_tokens"],
