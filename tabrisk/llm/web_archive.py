@@ -97,7 +97,10 @@ def url_key(url: str | None) -> str | None:
 
 
 def _capture(fields: dict[bytes, bytes], block: bytes) -> tuple:
-    number = lambda name: int(found[1]) if (found := re.search(rb"page:(-?\d+)", fields.get(name, b""))) else None
+    def number(name: bytes) -> int | None:
+        found = re.search(rb"page:(-?\d+)", fields.get(name, b""))
+        return int(found[1]) if found else None
+
     http, _, payload = block.partition(b"\r\n\r\n")
     digest = fields[b"warc-payload-digest"].rpartition(b":")[2].decode()
     kind, size = fields[b"warc-type"].decode(), int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
