@@ -385,8 +385,10 @@ def shapiro_wilk(df: DataFrame, cols: Sequence[str], n_buckets: int | None = Non
     p_small = F.when(y >= F.col("_gamma"), F.lit(1e-99)).otherwise(norm_sf(F.col("_zs")))
     p = F.when(F.col("w").isNull(), F.lit(None)).when(F.col("n") == 3, p_three) \
         .when(F.col("n") <= 11, p_small).otherwise(norm_sf(F.col("_zl")))
-    return with_w.select("column", F.col("n").cast("bigint").alias("n"), "w", p.cast("double").alias("p_value"),
-                         (F.col("n") <= reliable_max).alias("p_value_reliable"))
+    tested = with_w.select("column", F.col("n").cast("bigint").alias("n"), "w", p.cast("double").alias("p_value"))
+    # A column without values has no ranks but keeps its row.
+    every = df.sparkSession.createDataFrame([(c,) for c in cols], "column string").join(tested, "column", "left").fillna(0, ["n"])
+    return every.withColumn("p_value_reliable", F.col("n") <= reliable_max)
 
 
 def distribution_drift(counts: DataFrame, period: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tabrisk.operators.profile import distribution_drift
+from tabrisk.operators.profile import distribution_drift, shapiro_wilk
 from tabrisk.plans import predictions, training
 
 
@@ -43,3 +43,10 @@ def test_drift_of_known_values(spark):
     found = {row["column"]: row for row in distribution_drift(spark.createDataFrame(rows, "month date, column string, value double, rows long"), "month").collect()}
     assert (found["x"].n, found["x"].null_share, found["x"]["mean"], found["x"].ks) == (2, 0.5, 3.5, 0.5)
     assert (found["y"].n, found["y"].null_share, found["y"]["mean"], found["y"].ks) == (0, 1.0, None, None)
+
+
+def test_shapiro_wilk_keeps_a_column_without_values(spark):
+    rows = spark.createDataFrame([(float(v), None) for v in (1, 2, 4, 8)], "x double, y double")
+    found = {row["column"]: row for row in shapiro_wilk(rows, ["x", "y"]).collect()}
+    assert found["x"].n == 4 and found["x"].w is not None
+    assert (found["y"].n, found["y"].w, found["y"].p_value, found["y"].p_value_reliable) == (0, None, None, True)
