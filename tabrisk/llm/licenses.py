@@ -1,6 +1,6 @@
 """Licence recognition by sentences.
 
-A text is cut into sentences, each is normalised, and the known ones become identifiers. The sequence of
+A text is cut into sentences, each is normalised, and the known wordings in it become identifiers. The sequence of
 identifiers is then matched against ordered rules: the first rule that fits at a place wins and takes its
 sentences. Unknown sentences between known ones break a sequence only when there are more than
 ``GAP`` of them.
@@ -57,25 +57,40 @@ RULES = [
     ("CC-BY-4.0", ("cc-by-name",)),
 ]
 GAP = 2
-#: A sentence ends at its mark before white space, at a semicolon or colon, and at a blank line or list item.
-SENTENCE_END = re.compile(r"[.!?](?=\s|$)|[;:](?=\s)|\n\s*\n|\n\s*(?=(?:\d+\.|[*-])\s)")
-LINE_END = re.compile(r"[.!?:;]?\s*\n")
+#: A sentence ends at its mark before white space, at a line without words and before a numbered item.
+SENTENCE_END = re.compile(r"[.!?](?=\s|$)|\n(?:[^\w\n]*\n)+|\n[^\w\n]*(?=\d+\.\s)")
 WORD = re.compile(r"[a-z0-9]+")
-LIST_MARK = re.compile(r"^\s*(?:\d+\.|[*-]|//|#)\s+")
+LIST_NUMBER = re.compile(r"\d+|[a-z]|[ivx]+")
 
 
-def sentence_ids(text: str, known: dict[str, str]) -> list[tuple[int, str]]:
-    """Number and identifier of every known sentence; ``known`` maps normalised wording to identifiers.
+def recogniser(sentences: dict[str, str]) -> tuple[re.Pattern[str], list[str]]:
+    """A pattern that finds every known wording in normalised text, and the identifier of each of its groups.
 
-    Both readings of a line break are tried: as white space within a sentence and as its end.
+    Wordings with the same first word share a branch, so that most words of a text are passed quickly.
     """
+    branches: dict[str, list[tuple[str, str]]] = {}
+    for name, wording in sentences.items():
+        first, _, rest = wording.partition(" ")
+        branches.setdefault(first, []).append((name, rest and " " + rest))
+    for same in branches.values():
+        same.sort(key=lambda entry: -len(entry[1]))
+    options = [first + "(?:" + "|".join(f"({rest})" for _, rest in same) + r")\b" for first, same in branches.items()]
+    return re.compile(r"\b(?:" + "|".join(options) + ")"), [name for same in branches.values() for name, _ in same]
+
+
+def sentence_ids(text: str, known: tuple[re.Pattern[str], list[str]]) -> list[tuple[int, str]]:
+    """Identifier of every known wording, with the number of the sentence that holds it.
+
+    Line breaks, comment marks and bullets within a sentence do not matter, nor do other words before or
+    after the wording, such as a copyright line. Pieces without words and list numbers are not counted.
+    """
+    pattern, names = known
     found, number = [], 0
-    for sentence in SENTENCE_END.split(text):
-        for part in dict.fromkeys([sentence, *LINE_END.split(sentence)]):
+    for sentence in SENTENCE_END.split(text.lower()):
+        wording = " ".join(WORD.findall(sentence))
+        if wording and not LIST_NUMBER.fullmatch(wording):
             number += 1
-            wording = " ".join(WORD.findall(LIST_MARK.sub("", part).lower()))
-            if name := known.get(wording):
-                found.append((number, name))
+            found += [(number, names[match.lastindex - 1]) for match in pattern.finditer(wording)]
     return found
 
 
@@ -85,7 +100,7 @@ def match_rules(found: list[tuple[int, str]], rules: list[tuple[str, tuple[str,
     while at < len(found):
         for name, wanted in rules:
             part = found[at : at + len(wanted)]
-            near = all(b[0] - a[0] <= 2 * gap + 1 for a, b in zip(part, part[1:]))
+            near = all(b[0] - a[0] <= gap + 1 for a, b in zip(part, part[1:]))
             if tuple(identifier for _, identifier in part) == wanted and near:
                 licenses.append(name)
                 at += len(wanted)
@@ -97,7 +112,7 @@ def match_rules(found: list[tuple[int, str]], rules: list[tuple[str, tuple[str,
 
 def find_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES) -> DataFrame:
     """``(doc_id, sentence_ids, licenses)`` of every row."""
-    known = {wording: name for name, wording in sentences.items()}
+    known = recogniser(sentences)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -178,6 +178,50 @@ def test_licences_follow_the_first_rule_that_fits(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+GPL_NOTICE = """
+# Copyright (C) 2020 Example
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+BSD_TEXT = """Copyright (c) 2020, Example
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def licences_of(text):
+    return licenses.match_rules(licenses.sentence_ids(text, licenses.recogniser(licenses.SENTENCES)), licenses.RULES)
+
+
+def test_licences_in_wrapped_notices():
+    assert licences_of(GPL_NOTICE) == ["GPL-3.0-or-later"]
+    assert licences_of(GPL_NOTICE.replace("# ", "").replace("#", "")) == ["GPL-3.0-or-later"]
+    assert licences_of(BSD_TEXT) == ["BSD-3-Clause"]
+    assert licences_of(BSD_TEXT.partition("3. ")[0]) == ["BSD-2-Clause"]
+    clauses = BSD_TEXT.split("\n\n")
+    far = "\n\n".join([*clauses[:3], "One.", "Two.", "Three.", clauses[3]])
+    assert licences_of(far) == ["BSD-2-Clause"]
+
+
 def test_archives_round_trip_in_key_order(spark):
     """Made-up pages, one of which holds what looks like a record."""
     body = "é" * 80 + "\r\n\r\nWARC/1.0\r\n"
