@@ -222,6 +222,25 @@ def test_licences_in_wrapped_notices():
     assert licences_of(far) == ["BSD-2-Clause"]
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("This project is licensed under the MIT License - see the LICENSE.md file", ["MIT"]),
+    ("This project is not licensed under the MIT License.", []),
+    ("# Example\n\n## Licence\n\nMIT\n", ["MIT"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("License: GPL-2+", ["GPL-2.0-or-later"]),
+    ("Released under the GNU GPLv3.", ["GPL-3.0-only"]),
+    ("It is available under the terms of the GNU AGPL v3.0 or later.", ["AGPL-3.0-or-later"]),
+    ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ("Distributed under the 3-clause BSD license.", ["BSD-3-Clause"]),
+    (GPL_NOTICE.replace("software: you", "software; you").replace("Foundation, either version 3", "Foundation; either version 2"), ["GPL-2.0-or-later"]),
+    (GPL_NOTICE.replace("General", "Lesser General").replace("version 3", "version 2.1"), ["LGPL-2.1-or-later"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", ["MPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+])
+def test_licences_in_common_statements(text, expected):
+    assert licences_of(text) == expected
+
+
 def test_archives_round_trip_in_key_order(spark):
     """Made-up pages, one of which holds what looks like a record."""
     body = "é" * 80 + "\r\n\r\nWARC/1.0\r\n"
