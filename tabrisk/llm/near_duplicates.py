@@ -27,12 +27,19 @@ from tabrisk.llm.components import connected_components
 from tabrisk.llm.store import stored
 from tabrisk.llm.words import mixed, shingle_sets, text_blocks
 
-BANDS, BINS_PER_BAND = 24, 7
-BINS = BANDS * BINS_PER_BAND
+#: Positions of a signature, and how often a pair at the wanted similarity may share no band.
+BINS = 168
+MISSED = 1e-4
 #: Later rounds take up to this many centres of a bucket at once.
 CENTRES = 128
 
 
+def bins_per_band(percent: int) -> int:
+    """The widest bands, hence the fewest candidates, that miss a pair at ``percent`` rarely enough."""
+    fits = [width for width in range(1, BINS + 1) if (1 - (percent / 100) ** width) ** (BINS // width) <= MISSED]
+    return max(fits, default=1)
+
+
 @lru_cache(maxsize=1)
 def _donors() -> np.ndarray:
     """For each bin the order in which it tries the others when it is empty."""
@@ -55,9 +62,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
-def _bucket_keys(values: np.ndarray) -> np.ndarray:
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in values.reshape(BANDS, BINS_PER_BAND).T:
+def _bucket_keys(values: np.ndarray, per_band: int) -> np.ndarray:
+    bands = BINS // per_band
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in values[: bands * per_band].reshape(bands, per_band).T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
@@ -73,15 +81,16 @@ def _read(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
-def _signatures(docs: DataFrame, width: int) -> DataFrame:
+def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, low, high, buckets)``; low and high identify the whole set."""
+    per_band = bins_per_band(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 sets = shingle_sets(block, width)
                 sums = np.array([[s.sum(), mixed(s).sum()] for s in sets], np.uint64).view(np.int64)
-                buckets = [_bucket_keys(signature(s)) if len(s) else np.zeros(0, np.int64) for s in sets]
+                buckets = [_bucket_keys(signature(s), per_band) if len(s) else np.zeros(0, np.int64) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(sums[:, 0]), pa.array(sums[:, 1]), _arrays(buckets)],
@@ -109,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Documents are linked when their sets of ``width``-word shingles overlap by ``percent`` of their union
     or more; component_id is the smallest doc_id reachable over links, and that document is kept.
     """
-    signed = stored(_signatures(docs, width), "signatures")
+    signed = stored(_signatures(docs, width, percent), "signatures")
     one = F.min(F.struct("low", "high", "n_shingles"))
     ids = signed.groupBy("doc_id").agg(one.alias("set")).select("doc_id", "set.*")
     same = signed.where("n_shingles > 0").groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("lead"))

@@ -61,6 +61,14 @@ def test_near_duplicates_link_what_overlaps_enough(docs, texts, none):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_duplicates_at_the_threshold_are_not_missed(spark):
+    """Made-up pairs that share exactly 80 of 100 words."""
+    pairs = 3000
+    rows = [(2 * i + side, " ".join([*(f"{i}c{k}" for k in range(80)), *(f"{i}s{side}{k}" for k in range(10))])) for i in range(pairs) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert near_duplicates.near_duplicate_groups(docs, 1, 80).where("kept").count() == pairs
+
+
 @pytest.mark.parametrize("digest", [exact_duplicates.sha256, lambda text: exact_duplicates.F.substring(text, 1, 1)])
 def test_exact_duplicates_keep_the_longest_even_when_digests_collide(docs, texts, none, digest):
     docs = docs.dropDuplicates(["doc_id"])
