@@ -90,14 +90,14 @@ def exact_duplicate_groups(docs: DataFrame, folder: str | None = None, digest: C
     seen = spark.read.parquet(f"{folder}/feed").where("doc_id is not null")
     longest = seen.groupBy("doc_id").agg(F.max(F.struct("length", "digest")).alias("own")).select("doc_id", F.col("own.digest").alias("digest"))
     members = stored(longest.join(groups, "digest"), "digest-members")
-    return _by_bytes(docs, members)
+    return _by_bytes(docs, members, digest)
 
 
-def _by_bytes(docs: DataFrame, members: DataFrame) -> DataFrame:
+def _by_bytes(docs: DataFrame, members: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Check every hit against the full bytes of the copy to keep, and regroup texts that differ."""
     hits = members.where("copies > 1").select("doc_id", "keep_id", "digest")
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text")).join(hits, "doc_id")
+    texts = docs.select("doc_id", digest(plain(text)).alias("digest"), text.alias("text")).join(hits, ["doc_id", "digest"])
     texts = stored(texts.select("doc_id", "keep_id", "digest", F.length("text").alias("length"), plain(F.col("text")).alias("text")), "digest-hits")
     kept = texts.where("doc_id = keep_id").groupBy("keep_id", "digest").agg(F.max("text").alias("best"))
     differ = stored(texts.join(kept, ["keep_id", "digest"]).where("text <> best").select("doc_id", "digest", "length", "text"), "digest-collisions")
@@ -105,15 +105,32 @@ def _by_bytes(docs: DataFrame, members: DataFrame) -> DataFrame:
         return members.select("doc_id", "keep_id", F.col("copies").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest", "locator")
     best = F.min(F.struct((-F.col("length")).alias("shortness"), "doc_id")).alias("best")
     regrouped = differ.groupBy("digest", "text").agg(best, F.count("*").alias("size"))
-    moved = differ.join(regrouped, ["digest", "text"]).select("doc_id", F.col("best.doc_id").alias("own_keep"), F.col("size").alias("own_size"))
+    moved = differ.join(regrouped, ["digest", "text"]).select("doc_id", "digest", F.col("best.doc_id").alias("own_keep"), F.col("size").alias("own_size")).distinct()
     left = differ.groupBy("digest").agg(F.count("*").alias("moved"))
-    every = members.join(moved, "doc_id", "left").join(left, "digest", "left")
+    every = members.join(moved, ["doc_id", "digest"], "left").join(left, "digest", "left")
     keep = F.coalesce("own_keep", "keep_id")
     size = F.coalesce("own_size", F.col("copies") - F.coalesce("moved", F.lit(0)))
     return every.select("doc_id", keep.alias("keep_id"), size.alias("group_size"), (F.col("doc_id") == keep).alias("kept"), "digest", "locator")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of every group of equal texts, with all columns; rows without an id stay."""
-    gone = exact_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One document of every group of equal texts, with all columns; rows without an id stay.
+
+    Every row is judged by its own text: an id with several texts keeps those that are no copies, and of
+    rows that repeat id and text the longest stays.
+    """
+    spark = docs.sparkSession
+    folder = fresh_path(spark, "exact-duplicates")
+    feed(docs, f"{folder}/feed")
+    groups = stored(update_state(spark, f"{folder}/feed", f"{folder}/state"), "digest-groups")
+    seen = spark.read.parquet(f"{folder}/feed").where("doc_id is not null").groupBy("doc_id", "digest").agg(F.count("*").alias("times"))
+    found = _by_bytes(docs, stored(seen.select("doc_id", "digest").join(groups, "digest"), "digest-members"), sha256)
+    rows = docs.select(F.struct(docs.columns).alias("row"), "doc_id", sha256(plain(F.col("text"))).alias("digest"))
+    gone = found.where("not kept").select("doc_id", "digest")
+    repeated = stored(seen.where("times > 1").select("doc_id", "digest").join(gone, ["doc_id", "digest"], "left_anti"), "repeated-rows")
+    if repeated.isEmpty():
+        return rows.join(gone, ["doc_id", "digest"], "left_anti").select("row.*")
+    once = rows.join(gone.union(repeated), ["doc_id", "digest"], "left_anti").select("row")
+    longest = F.max_by("row", F.struct(F.length("row.text"), "row.text"))
+    again = rows.join(repeated, ["doc_id", "digest"], "left_semi").groupBy("doc_id", "digest").agg(longest.alias("row"))
+    return once.union(again.select("row")).select("row.*")

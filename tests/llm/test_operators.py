@@ -80,6 +80,15 @@ def test_exact_duplicates_keep_the_longest_even_when_digests_collide(docs, texts
     assert exact_duplicates.exact_duplicate_groups(none).count() == 0
 
 
+def test_exact_duplicates_are_dropped_row_by_row(spark):
+    rows = [(1, "same row"), (1, "same row"), (2, "a longer text"), (3, "a longer text"), (3, "unique"), (4, None), (4, ""), (5, "same  row"), (None, "unique"), (6, "alone"), (6, "alone ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(map(tuple, exact_duplicates.drop_exact_duplicates(docs).where("doc_id is not null").collect()), key=str)
+    assert [(i, text or "") for i, text in kept] == [(2, "a longer text"), (3, "unique"), (4, ""), (5, "same  row"), (6, "alone ")]
+    groups = {row.doc_id: row.keep_id for row in exact_duplicates.exact_duplicate_groups(docs).collect()}
+    assert groups == {1: 5, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6}
+
+
 def test_exact_duplicate_state_goes_on_in_a_later_run(spark, docs):
     folder = fresh_path(spark, "state-test")
     exact_duplicates.exact_duplicate_groups(docs.where("doc_id = 3"), folder).collect()
