@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm import byte_bpe, decontamination, exact_duplicates, licenses, near_duplicates, repeated_passages, sharding, token_counts, toxicity, web_archive
+from tabrisk.llm import (byte_bpe, decontamination, exact_duplicates, licenses, near_duplicates, ranked_search, repeated_passages, sharding,
+                         token_counts, toxicity, vector_codes, vector_search, web_archive)
+from tabrisk.llm.store import stored
 from tabrisk.session import fresh_path
 from tabrisk.sources.tables import read_table
 
@@ -81,3 +83,31 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal but for white space, and the one to keep of each."""
     groups = exact_duplicates.exact_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def benchmark_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.top_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with the error of each and of all embeddings that share its label.
+
+    A label may hold a third of all rows, so its sum is joined to them in sixteen shares.
+    """
+    numbers = stored(vector_codes.whole_numbers(read_table(spark, data_dir, "embeddings"), keep=["label"]), "whole-vectors")
+    books = vector_codes.fit_codebooks(numbers)
+    codes = stored(vector_codes.encode(numbers, books, keep=["label"]).withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(16))), "vector-codes")
+    sums = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    sums = sums.withColumn("in", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    joined = codes.join(sums, F.col("label").eqNullSafe(F.col("of")) & (F.col("share") == F.col("in")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding the twenty others with the largest inner products of whole numbers."""
+    table = read_table(spark, data_dir, "embeddings").where(vector_search.is_finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    vectors = table.select("vec_id", whole.alias("vector"))
+    queries = vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return vector_search.top_products(queries, vectors, k=20).withColumn("score", F.col("score").cast("long"))
