@@ -41,7 +41,7 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
 
 
-def _value(params: Mapping[str, str], name: str, default=None):
+def parameter(params: Mapping[str, str], name: str, default=None):
     """A parameter's value from its compact JSON text (absent or null gives the default)."""
     if name not in params or params[name] is None:
         return default
@@ -58,34 +58,34 @@ def build_estimator(family: str, params: Mapping[str, str], n_weight: float, lab
     max_depth, subsample, colsample_bytree, gamma. An unknown family raises ValueError.
     """
     if family == "logistic_regression":
-        c = float(_value(params, "C", 1.0))
-        penalty = _value(params, "penalty", "l2")
-        l1 = {"l1": 1.0, "l2": 0.0, "none": 0.0}.get(penalty, float(_value(params, "l1_ratio", 0.0)))
+        c = float(parameter(params, "C", 1.0))
+        penalty = parameter(params, "penalty", "l2")
+        l1 = {"l1": 1.0, "l2": 0.0, "none": 0.0}.get(penalty, float(parameter(params, "l1_ratio", 0.0)))
         reg = 0.0 if penalty == "none" else 1.0 / (c * n_weight)
         return LogisticRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=l1,
-                                  maxIter=int(_value(params, "max_iter", 100)), tol=1e-8, standardization=False,
+                                  maxIter=int(parameter(params, "max_iter", 100)), tol=1e-8, standardization=False,
                                   fitIntercept=True, family="binomial", weightCol=weight_col or "")
     if family == "linear_svm":
-        kernel = _value(params, "kernel", "linear")
+        kernel = parameter(params, "kernel", "linear")
         if kernel != "linear":
             raise ValueError(f"unsupported SVM kernel {kernel!r}: only 'linear' is available")
-        c = float(_value(params, "C", 1.0))
+        c = float(parameter(params, "C", 1.0))
         return LinearSVC(featuresCol=features, labelCol=label, regParam=1.0 / (c * n_weight), maxIter=1000,
                          tol=1e-9, standardization=False, fitIntercept=True, weightCol=weight_col or "")
     if family == "boosted_trees":
-        col = float(_value(params, "colsample_bytree", 1.0))
+        col = float(parameter(params, "colsample_bytree", 1.0))
         return GBTClassifier(featuresCol=features, labelCol=label, lossType="logistic",
-                             maxIter=int(_value(params, "n_estimators", 100)),
-                             stepSize=float(_value(params, "learning_rate", 0.1)),
-                             maxDepth=int(_value(params, "max_depth", 3)),
-                             subsamplingRate=float(_value(params, "subsample", 1.0)),
+                             maxIter=int(parameter(params, "n_estimators", 100)),
+                             stepSize=float(parameter(params, "learning_rate", 0.1)),
+                             maxDepth=int(parameter(params, "max_depth", 3)),
+                             subsamplingRate=float(parameter(params, "subsample", 1.0)),
                              featureSubsetStrategy="all" if col >= 1.0 else repr(col),
-                             minInfoGain=float(_value(params, "gamma", 0.0)), maxBins=256, seed=seed)
+                             minInfoGain=float(parameter(params, "gamma", 0.0)), maxBins=256, seed=seed)
     raise ValueError(f"unsupported model family {family!r}; expected one of {', '.join(SUPPORTED)}")
 
 
 def needs_balanced_weight(family: str, params: Mapping[str, str]) -> bool:
-    return family == "linear_svm" and _value(params, "class_weight") == "balanced"
+    return family == "linear_svm" and parameter(params, "class_weight") == "balanced"
 
 
 def fit_family(df: DataFrame, family: str, params: Mapping[str, str], label: str = "label",

@@ -109,9 +109,9 @@ def cross_val_predict_rows(data: DataFrame, folds: DataFrame, family: str, param
     return result
 
 
-def exam_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def exam_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int | None = None) -> DataFrame:
     clean = cleaned_exams(read_table(spark, data_dir, "exam_records"), ["output"], extra=())
-    return stratified_folds(clean, EXAM_KEY, "output", k)
+    return stratified_folds(clean, EXAM_KEY, "output", k, seed=seed)
 
 
 def cross_val_predict(spark: SparkSession, data_dir: str, family: str = "logistic_regression",
