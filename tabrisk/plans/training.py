@@ -16,6 +16,7 @@ from tabrisk.functions.columns import utc_timestamp_literal
 from tabrisk.operators import models
 from tabrisk.operators.cleaning import cleaned_exams
 from tabrisk.operators.evaluation import classification_metrics
+from tabrisk.operators.linear_fits import LinearFit, Matrix, fit_linear
 from tabrisk.operators.ranking import stratified_folds
 from tabrisk.operators.scaler import ScalerModel, fit_scaler, save_scaler
 from tabrisk.plans.prepare import prepared_exams, standardized
@@ -55,18 +56,10 @@ def fit_logistic(spark: SparkSession, data_dir: str, C: float = 0.055, l1_ratio:
 
 def fit_linear_svm(spark: SparkSession, data_dir: str, C: float = 0.125, class_weight: str | None = None) -> DataFrame:
     """Linear soft-margin SVM minimizing ½‖w‖² + C·Σ s_i·hinge_i; one row per feature plus intercept."""
-    data = training_rows(spark, data_dir)
-    weight_col = None
-    if class_weight == "balanced":
-        data = models.with_balanced_weight(data, "label", "_w")
-        weight_col = "_w"
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    n_weight = data.agg(F.sum(F.col(weight_col) if weight_col else F.lit(1.0))).first()[0]
-    est = models.build_estimator("linear_svm", _json_params(C=C, kernel="linear"), float(n_weight),
-                                 weight_col=weight_col)
-    model = est.setMaxIter(1000).setTol(1e-9).fit(data)
-    data.unpersist()
-    return models.coefficients_table(spark, model, FEATURES)
+    matrix = Matrix(training_rows(spark, data_dir).withColumn("fold", F.lit(0)), FEATURES)
+    weights = fit_linear(matrix, [LinearFit(C, hinge=True, balanced=class_weight == "balanced")])[0]
+    matrix.close()
+    return spark.createDataFrame(list(zip([*FEATURES, "intercept"], weights.tolist())), "term string, coefficient double")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, n_estimators: int = 100, learning_rate: float = 0.025,
