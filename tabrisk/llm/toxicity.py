@@ -15,11 +15,12 @@ counts once. Without labels of both classes every score is the share of toxic la
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,21 @@ class Classifier(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.scale * (pooled @ self.output + self.output_bias) + self.shift, -30, 30)))
 
 
+class BucketTexts:
+    """Bucket arrays of many texts, kept as two bytes for each hashed part and widened when one is read."""
+
+    def __init__(self, column: pa.Array, rows: np.ndarray) -> None:
+        self._column, self._rows = column, rows
+
+    def __len__(self) -> int:
+        return len(self._rows)
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        parts = 1 + len(PREFIXES)
+        narrow = np.frombuffer(self._column[int(self._rows[i])].as_buffer(), np.uint16).reshape(-1, parts)
+        return narrow + np.arange(0, parts * BUCKETS, BUCKETS, dtype=np.int32)
+
+
 def word_buckets(block) -> tuple[np.ndarray, np.ndarray]:
     """Word bounds of each text and the embedding rows of every word, one column per hashed part."""
     bounds, hashes = hash_words(block, ALPHANUMERIC, PREFIXES)
@@ -81,13 +97,13 @@ def respond(model: Classifier, bounds: np.ndarray, words: np.ndarray) -> tuple[n
     return pooled, every
 
 
-def fit_network(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 11) -> Classifier:
+def fit_network(texts: Sequence[np.ndarray], toxic: np.ndarray, seed: int = 11) -> Classifier:
     """Train on the bucket arrays of whole texts and their 0/1 labels (both present)."""
     random = np.random.default_rng(seed)
     rate = toxic.mean()
     embeddings = random.normal(0, 0.1, (BUCKETS * (1 + len(PREFIXES)), SIZE)).astype(np.float32)
     counts = np.zeros((2, len(embeddings)))
-    for words, label in zip(texts, toxic):
+    for words, label in zip(map(texts.__getitem__, range(len(texts))), toxic):
         counts[int(label), np.unique(words)] += 1
     share = (counts + 0.5) / (np.array([[(1 - toxic).sum()], [toxic.sum()]]) + 1)
     embeddings[:, 0] = np.log(share[1] / share[0]) / 3
@@ -155,23 +171,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
         for batch in batches:
             for block in text_blocks(batch.column(3)):
                 bounds, words = word_buckets(block)
-                rows = [words[a:b].astype(np.int32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                rows = [words[a:b].astype(np.uint16).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 part = batch.slice(block.first, len(rows))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(rows, pa.binary())], ["doc_id", "lang", "toxic", "words"])
 
-    rows = known.mapInArrow(buckets, "doc_id long, lang string, toxic int, words binary").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("words", "ascending")])
-    toxic = np.array(rows["toxic"].to_pylist(), np.float32)
+    rows = known.mapInArrow(buckets, "doc_id long, lang string, toxic int, words binary").toArrow().combine_chunks()
+    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("words", "ascending")]).to_numpy()
+    toxic = rows["toxic"].to_numpy()[order].astype(np.float32)
     if not 0 < toxic.sum() < len(toxic):
         return constant(float(toxic.mean()) if len(toxic) else 0.0)
-    parts = 1 + len(PREFIXES)
-    texts = [np.frombuffer(x, np.int32).reshape(-1, parts) for x in rows["words"].to_pylist()]
-    aside = np.arange(len(texts)) % 4 == 3
+    words = rows["words"].combine_chunks()
+    aside = np.arange(len(toxic)) % 4 == 3
     if not 0 < toxic[~aside].sum() < (~aside).sum():
         aside[:] = False
-    model = fit_network([x for x, a in zip(texts, aside) if not a], toxic[~aside])
-    held = np.flatnonzero(aside) if aside.any() else np.arange(len(texts))
-    return calibrate(model, [texts[i] for i in held], toxic[held], [rows["lang"][int(i)].as_py() for i in held])
+    model = fit_network(BucketTexts(words, order[~aside]), toxic[~aside])
+    held = np.flatnonzero(aside) if aside.any() else np.arange(len(toxic))
+    return calibrate(model, BucketTexts(words, order[held]), toxic[held], [rows["lang"][int(i)].as_py() for i in order[held]])
 
 
 def constant(share: float) -> Classifier:
@@ -182,10 +197,10 @@ def constant(share: float) -> Classifier:
                       np.zeros(width, np.float32), np.zeros(width, np.float32), 0.0, 0.0, margin, {"": 0.5})
 
 
-def calibrate(model: Classifier, texts: list[np.ndarray], toxic: np.ndarray, languages: list[str | None]) -> Classifier:
+def calibrate(model: Classifier, texts: Sequence[np.ndarray], toxic: np.ndarray, languages: list[str | None]) -> Classifier:
     """Platt scaling of the margins, then the threshold of best F1 for each language and overall."""
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
-    pooled = np.concatenate([respond(model, np.array([0, len(x)]), x)[0] for x in texts])
+    every = map(texts.__getitem__, range(len(texts)))
+    pooled = np.concatenate([respond(model, np.array([0, len(x)]), x)[0] for x in every])
     margin = pooled @ model.output + model.output_bias
     positive, negative = toxic.sum(), len(toxic) - toxic.sum()
     target = np.where(toxic > 0, (positive + 1) / (positive + 2), 1 / (negative + 2))
