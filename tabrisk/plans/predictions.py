@@ -63,9 +63,9 @@ def roc_curve(spark: SparkSession, data_dir: str, drop_intermediate: bool = True
 
 
 def curve_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trapezoid area under each run's ROC points."""
-    curve = roc_curve(spark, data_dir)
-    return ev.curve_auc(curve, [RUN])
+    """Trapezoid area under each run's ROC points; null for a run without a score."""
+    runs = predictions(spark, data_dir).select(RUN).distinct()
+    return runs.join(ev.curve_auc(roc_curve(spark, data_dir), [RUN]), RUN, "left")
 
 
 def metrics_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:

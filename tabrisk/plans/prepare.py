@@ -9,7 +9,7 @@ from tabrisk.operators import profile
 from tabrisk.operators.cleaning import cleaned_exams, cleaning_audit
 from tabrisk.operators.scaler import ScalerModel, fit_scaler, save_scaler
 from tabrisk.schema import EXAM_KEY, FEATURES, LABEL, NUMERIC, RAW_FEATURES, RAW_MEASURES
-from tabrisk.session import fresh_path, job_path
+from tabrisk.session import job_path
 from tabrisk.sources import publish
 from tabrisk.sources.features import load_features, write_features
 from tabrisk.sources.tables import read_table
@@ -53,14 +53,15 @@ def prepare(spark: SparkSession, raw: DataFrame, root: str) -> str:
 
 
 def prepare_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, profile and standardize the exam records; returns the stored features with labels."""
+    """Clean, profile and standardize the exam records and store everything; returns the features with labels."""
     run = prepare(spark, read_table(spark, data_dir, "exam_records"), job_path(spark, "prepare_exams"))
-    return load_features(spark, run, EXAM_KEY).select(EXAM_KEY, *FEATURES, LABEL)
+    scaler = ScalerModel.from_table(spark.read.parquet(f"{run}/scaler"))
+    return standardized(spark.read.parquet(f"{run}/cleaned"), scaler).select(EXAM_KEY, *FEATURES, LABEL)
 
 
 def write_and_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores prepared features and labels as two tables, reads them back and pairs them by exam."""
     prepared = prepared_exams(read_table(spark, data_dir, "exam_records"))
-    out = fresh_path(spark, "features")
+    out = job_path(spark, "features")
     write_features(prepared, out, EXAM_KEY, FEATURES, LABEL)
     return load_features(spark, out, EXAM_KEY).select(EXAM_KEY, *FEATURES, LABEL)

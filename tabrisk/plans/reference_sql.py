@@ -324,7 +324,7 @@ SELECT a.run_id, m.model, n_pos, n_neg, auc FROM a JOIN m USING (run_id)
 """
 
 CURVE_AUC_SQL = f"""
-SELECT run_id, auc FROM ({_AUC_TEMPLATE.format(pred=_PRED, by="run_id", pos_by="pos.run_id", match="n.run_id = pos.run_id")})
+SELECT run_id, auc FROM (SELECT DISTINCT run_id FROM fold_predictions) LEFT JOIN ({_AUC_TEMPLATE.format(pred=_PRED, by="run_id", pos_by="pos.run_id", match="n.run_id = pos.run_id")}) USING (run_id)
 """
 
 FOLD_BALANCE_CHECK_SQL = f"""

@@ -22,6 +22,7 @@ from tabrisk.operators.scaler import ScalerModel, fit_scaler, save_scaler
 from tabrisk.plans.prepare import prepared_exams, standardized
 from tabrisk.schema import EXAM_KEY, FEATURES, LABEL, RAW_FEATURES, RAW_MEASURES
 from tabrisk.session import fresh_path, job_path
+from tabrisk.sources.csv_lines import path_exists
 from tabrisk.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -116,11 +117,16 @@ def cross_val_predict(spark: SparkSession, data_dir: str, family: str = "logisti
     return out.select(EXAM_KEY, "fold", "label", "prediction", "score")
 
 
-def _scoring_model(spark: SparkSession, clean: DataFrame, cutoff: dt.datetime, C: float,
-                   l1_ratio: float) -> tuple[ScalerModel, LogisticRegressionModel]:
-    """Scaler and logistic model fitted on the exams loaded before the cutoff, stored and loaded back."""
+def scoring_model(spark: SparkSession, clean: DataFrame, cutoff: dt.datetime, C: float = 0.055, l1_ratio: float = 0.8,
+                  root: str | None = None) -> tuple[ScalerModel, LogisticRegressionModel]:
+    """Scaler and logistic model fitted on the exams loaded before the cutoff, stored and loaded back.
+
+    A ``root`` that already holds both is read instead, so that a restarted job keeps its model."""
+    if root and path_exists(spark, f"{root}/model/data"):
+        return ScalerModel.from_table(spark.read.parquet(f"{root}/scaler")), LogisticRegressionModel.load(f"{root}/model")
     before = clean.filter(F.col("loaded_at") < utc_timestamp_literal(cutoff))
-    scaler_path, model_path = job_path(spark, "scoring", "scaler"), job_path(spark, "scoring", "model")
+    root = root or job_path(spark, "scoring")
+    scaler_path, model_path = f"{root}/scaler", f"{root}/model"
     save_scaler(fit_scaler(before, RAW_FEATURES), scaler_path)
     scaler = ScalerModel.from_table(spark.read.parquet(scaler_path))
     train = complete_rows(standardized(before, scaler)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -137,7 +143,7 @@ def score_new_exams(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DE
     the exams loaded from the cutoff on (complete rows only)."""
     clean = cleaned_exams(read_table(spark, data_dir, "exam_records"), RAW_MEASURES, extra=("loaded_at",))
     clean = clean.dropna(subset=RAW_MEASURES)
-    scaler, model = _scoring_model(spark, clean, cutoff, C, l1_ratio)
+    scaler, model = scoring_model(spark, clean, cutoff, C, l1_ratio)
     new = complete_rows(standardized(clean.filter(F.col("loaded_at") >= utc_timestamp_literal(cutoff)), scaler))
     return models.scored(model, new, "logistic_regression").select(EXAM_KEY, "score", "prediction")
 
@@ -150,7 +156,7 @@ def patient_risk_trend(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     from two aggregations, so a patient with very many exams needs no task of their own."""
     clean = cleaned_exams(read_table(spark, data_dir, "exam_records"), RAW_MEASURES, extra=("loaded_at", "patient_id", "exam_ts"))
     clean = clean.dropna(subset=RAW_MEASURES)
-    scaler, model = _scoring_model(spark, clean, cutoff, C, l1_ratio)
+    scaler, model = scoring_model(spark, clean, cutoff, C, l1_ratio)
     scores = models.scored(model, complete_rows(standardized(clean, scaler)), "logistic_regression").select(EXAM_KEY, "score")
     path = fresh_path(spark, "patient_scores")
     clean.select(EXAM_KEY, "patient_id", "exam_ts").join(scores, EXAM_KEY).write.parquet(path)
@@ -174,7 +180,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, C: float = 0.055, l1_ra
     model = est.setMaxIter(1000).setTol(1e-10).fit(data)
     path = job_path(spark, "models", "logistic_round_trip")
     model.write().overwrite().save(path)
-    reloaded = LogisticRegressionModel.load(path)
+    reloaded = LogisticRegressionModel.read().session(spark.newSession()).load(path)
     first = model.transform(data).select(EXAM_KEY, vector_to_array("probability")[1].alias("score"))
     again = reloaded.transform(data).select(EXAM_KEY, vector_to_array("probability")[1].alias("reloaded_score"))
     out = first.join(again, EXAM_KEY)
