@@ -1,3 +1,3 @@
 """Operators that prepare text corpora for training: web archives, deduplication, decontamination,
-token counts, sharding, toxicity, byte-level BPE and licence scans. Nothing else in the library
+token counts, sharding, toxicity, byte-level BPE, licence scans, search and vector codes. Nothing else in the library
 imports this subpackage."""
