@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import nan_to_null
 from tabrisk.operators import evaluation as ev
+from tabrisk.operators import comparison
 from tabrisk.operators.cleaning import latest_versions
 from tabrisk.operators.models import platt_scaling
 from tabrisk.schema import EXAM_KEY
@@ -210,3 +211,20 @@ def patient_leakage_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("model").alias("model"), F.count(F.lit(1)).alias("n"), F.count_distinct("patient_id").alias("patients"),
         F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy"))
     return counts.join(ev.roc_auc(rows, by).select(*by, F.col("auc").alias("roc_auc")), by)
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one run predicts better than another or the gap is chance, on the exams that both predicted."""
+    p = predictions(spark, data_dir)
+    models = p.groupBy(RUN).agg(F.first("model").alias("model"))
+    pairs = comparison.compare_runs(p)
+    for side in ("a", "b"):
+        pairs = pairs.join(models.select(F.col(RUN).alias(f"run_{side}"), F.col("model").alias(f"model_{side}")), f"run_{side}")
+    return pairs.select("run_a", "run_b", "model_a", "model_b", "n", "accuracy_a", "accuracy_b", "only_a", "only_b", "p_value")
+
+
+def screening_thresholds(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
+    """The score from which exams are flagged so that 95% of high-risk ones are caught, tested fold by fold on other exams."""
+    p = predictions(spark, data_dir)
+    found = _with_model(comparison.screening_report(p, percent), p)
+    return found.select(RUN, F.col("fold").cast("int").alias("fold"), "model", "threshold", "n", "positives", "flagged", "caught", "recall", "precision")

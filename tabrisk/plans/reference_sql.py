@@ -510,3 +510,59 @@ SELECT site_id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, count(*)
        count(*) FILTER (WHERE caa IS NULL OR caa >= 4 OR thall IS NULL OR thall <= 0) AS invalid_rows
 FROM exam_records GROUP BY ALL
 """
+
+COMPARE_RUNS_SQL = """
+WITH p AS (SELECT DISTINCT ON (pred_id) * FROM fold_predictions),
+once AS (SELECT run_id, exam_id, any_value(model) AS model, any_value(label) AS label, bool_and(prediction = label) AS ok
+         FROM p GROUP BY run_id, exam_id HAVING count(*) = 1),
+c AS (SELECT a.run_id AS run_a, b.run_id AS run_b, any_value(a.model) AS model_a, any_value(b.model) AS model_b, count(*) AS n,
+             avg(a.ok::INT) AS accuracy_a, avg(b.ok::INT) AS accuracy_b,
+             count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a, count(*) FILTER (WHERE b.ok AND NOT a.ok) AS only_b
+      FROM once a JOIN once b ON a.exam_id = b.exam_id AND a.label = b.label AND a.run_id < b.run_id GROUP BY 1, 2)
+SELECT *, CASE WHEN only_a + only_b = 0 THEN 1.0 ELSE least(1.0, 2 * list_sum(list_transform(range(0, least(only_a, only_b) + 1),
+    lambda i: exp(lgamma(only_a + only_b + 1) - lgamma(i + 1) - lgamma(only_a + only_b - i + 1) - (only_a + only_b) * ln(2))))) END AS p_value
+FROM c
+"""
+
+SCREENING_THRESHOLDS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (pred_id) * FROM fold_predictions),
+s AS (SELECT run_id, fold, model, label, score FROM p WHERE NOT {_nan("score")}),
+f AS (SELECT run_id, fold, any_value(model) AS model FROM s GROUP BY run_id, fold),
+o AS (SELECT f.run_id, f.fold, s.score, count(*) OVER (PARTITION BY f.run_id, f.fold ORDER BY s.score DESC) AS caught,
+             count(*) OVER (PARTITION BY f.run_id, f.fold) AS total
+      FROM f JOIN s ON s.run_id = f.run_id AND s.fold <> f.fold AND s.label = 1),
+t AS (SELECT run_id, fold, max(score) AS threshold FROM o WHERE 100 * caught >= 95 * total GROUP BY run_id, fold),
+m AS (SELECT f.run_id, f.fold, f.model, t.threshold, count(*) AS n, count(*) FILTER (WHERE label = 1) AS positives,
+             count(*) FILTER (WHERE score >= threshold) AS fl, count(*) FILTER (WHERE score >= threshold AND label = 1) AS ca
+      FROM f JOIN s USING (run_id, fold) LEFT JOIN t USING (run_id, fold) GROUP BY ALL)
+SELECT run_id, fold, model, threshold, n, positives, CASE WHEN threshold IS NOT NULL THEN fl END AS flagged,
+       CASE WHEN threshold IS NOT NULL THEN ca END AS caught,
+       CASE WHEN threshold IS NOT NULL THEN coalesce(ca / nullif(positives, 0), 0) END AS recall,
+       CASE WHEN threshold IS NOT NULL THEN coalesce(ca / nullif(fl, 0), 0) END AS precision
+FROM m
+"""
+
+_MEASURED = {name: f"{name}::DOUBLE" for name in ("age", "sex", "cp", "trtbps", "fbs", "restecg", "thalachh", "exng", "slp")} | {
+    "chol": "nullif(chol, 0)::DOUBLE", "oldpeak": f"CASE WHEN NOT {_nan('oldpeak')} THEN oldpeak END",
+    "caa": "CASE WHEN caa < 4 THEN caa::DOUBLE END", "thall": "CASE WHEN thall > 0 THEN thall::DOUBLE END"}
+_ORDERED = ["age", "sex", "cp", "trtbps", "chol", "fbs", "restecg", "thalachh", "exng", "oldpeak", "slp", "caa", "thall"]
+_MEDIANS = ("age", "trtbps", "chol", "thalachh", "oldpeak")
+
+
+def _typical(name: str) -> str:
+    if name in _MEDIANS:
+        return f"(SELECT median({name}) FROM v)"
+    return f"(SELECT {name} FROM v WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1)"
+
+
+FILL_MISSING_MEASURES_SQL = f"""
+WITH cur AS (SELECT DISTINCT ON (exam_id) * FROM exam_records ORDER BY exam_id, loaded_at DESC),
+v AS (SELECT exam_id, patient_id, exam_ts, output, {", ".join(f"{_MEASURED[c]} AS {c}" for c in _ORDERED)} FROM cur),
+w AS (SELECT *, {", ".join(f"last_value({c} IGNORE NULLS) OVER before AS {c}_p" for c in _ORDERED)} FROM v
+      WINDOW before AS (PARTITION BY patient_id ORDER BY exam_ts, exam_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+g AS (SELECT {", ".join(f"{_typical(c)} AS {c}_g" for c in _ORDERED)})
+SELECT exam_id, {", ".join(f"coalesce({c}, {c}_p, {c}_g) AS {c}" for c in _ORDERED)}, output,
+       {" + ".join(f"({c} IS NULL AND {c}_p IS NOT NULL)::INT" for c in _ORDERED)} AS from_patient,
+       {" + ".join(f"({c} IS NULL AND {c}_p IS NULL AND {c}_g IS NOT NULL)::INT" for c in _ORDERED)} AS from_all
+FROM w, g
+"""
