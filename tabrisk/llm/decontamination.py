@@ -127,4 +127,5 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     parts = F.regexp_extract_all("text", F.lit(rf"({word}(?:{SEPARATORS})?)"), F.lit(1))
     left = F.filter(parts, lambda part, i: ~F.array_contains("cut", i))
     text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(left, "")))
-    return docs.join(cut, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(docs.columns).alias("row"))
+    return rows.join(cut, "doc_id", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -5,8 +5,8 @@ appended to a folder and read as a stream; the state keeps for every digest the
 the number of copies. Spark's RocksDB store holds the state on local disk and saves it beside the stream's
 checkpoint, so later feeds go on from it and a lost executor costs nothing. The best copy has the most
 code points in its original text, then the smallest id, and its locator is the file that holds it. A hit
-is believed only after its full bytes equal those of the best copy; texts that differ despite equal
-digests are grouped by the text itself.
+is believed only after its full bytes equal those of the best copy, which is read from that file if it came with an
+earlier feed; texts that differ despite equal digests are grouped by the text itself.
 
 A null text counts as empty. Rows that repeat an id count as further copies if their texts agree, and the
 id is answered once, by its longest text. Rows without an id are copies like others but are answered only
@@ -15,6 +15,7 @@ if no other copy has an id. Other columns are ignored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.store import stored
 from tabrisk.session import fresh_path
+from tabrisk.sources.csv_lines import path_exists
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 STATE_CONF = {
@@ -81,16 +83,42 @@ def exact_duplicate_groups(docs: DataFrame, folder: str | None = None, digest: C
     """One row per document: ``(doc_id, keep_id, group_size, kept, digest, locator)``.
 
     ``folder`` holds the feed and the state; a new one is made if it is not given. A folder used before
-    adds these documents to the ones already known there.
+    adds these documents to the ones already known there, and all of them are answered. Their texts are read again
+    from the Parquet files they came from; documents that came from no file are stored in the folder.
     """
-    spark = docs.sparkSession
+    spark, earlier = docs.sparkSession, None
+    if folder:
+        docs, earlier = _in_files(docs, folder), _earlier_texts(spark, f"{folder}/feed", digest)
     folder = folder or fresh_path(spark, "exact-duplicates")
     feed(docs, f"{folder}/feed", digest)
     groups = stored(update_state(spark, f"{folder}/feed", f"{folder}/state"), "digest-groups")
     seen = spark.read.parquet(f"{folder}/feed").where("doc_id is not null")
     longest = seen.groupBy("doc_id").agg(F.max(F.struct("length", "digest")).alias("own")).select("doc_id", F.col("own.digest").alias("digest"))
     members = stored(longest.join(groups, "digest"), "digest-members")
-    return _by_bytes(docs, members, digest)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _by_bytes(texts.union(earlier) if earlier else texts, members, digest)
+
+
+def _in_files(docs: DataFrame, folder: str) -> DataFrame:
+    """The documents as files hold them, so that their locators lead back to the texts."""
+    if docs.where(F.input_file_name() == "").isEmpty():
+        return docs
+    path = f"{folder}/texts/{uuid.uuid4().hex}"
+    docs.select("doc_id", "text").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _earlier_texts(spark: SparkSession, feeds: str, digest: Callable[[Column], Column]) -> DataFrame | None:
+    """``(doc_id, text)`` of all documents of earlier feeds."""
+    if not path_exists(spark, feeds):
+        return None
+    rows = stored(spark.read.parquet(feeds).where("doc_id is not null").select("doc_id", "digest", "locator"), "earlier-feeds")
+    # The names of files, not of documents.
+    files = [row.locator for row in rows.select("locator").distinct().collect()]
+    if not files:
+        return None
+    held = spark.read.parquet(*files).select(F.col("doc_id").cast("long").alias("doc_id"), digest(plain(F.col("text"))).alias("digest"), "text")
+    return rows.join(held.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"]).select("doc_id", "text")
 
 
 def _by_bytes(docs: DataFrame, members: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:

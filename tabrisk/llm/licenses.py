@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words before "under" with which a licence name is a statement, not a mention.
-GRANTS = "licensed relicensed released distributed redistributed available published provided offered covered shared used sourced is are it document".split()
-GRANTED = "under (?:" + "|".join(rf"(?<=\b{word} under )(?<!\bnot {word} under )(?<!\bwork {word} under )" for word in GRANTS) + ")(?:(?:the|an?|either|both|of|terms|and|conditions) )*"
+GRANTS = "granted licensed relicensed released distributed redistributed available published provided offered covered shared used sourced is are it document".split()
+GRANTED = "under (?:" + "|".join(rf"(?<=\b{word} under )(?<!\bwork {word} under )" for word in GRANTS) + ")(?:(?:the|an?|either|both|of|terms|and|conditions) )*"
 PUBLISHED = "(?: as published by the free software foundation)?"
 LATER = f"(?: of the license)?{PUBLISHED}(?: or| and)?(?: at your option)?(?: any)? (?:later|newer|plus)"
 
@@ -121,6 +121,8 @@ WORD = re.compile(r"[a-z0-9]+")
 LABEL = re.compile(r"license(?:-identifier)?\s*:|\n[^\w\n]*license[^\w\n]*\n")
 #: Joins a further licence to the one before it.
 ALSO = re.compile(r"^(?: license)?(?: and| or)+ ")
+#: Words shortly before a licence name that make it a denied or a past one.
+DENIED = re.compile(r"\b(?:not(?! only)|never|no longer|nor|cannot|(?:is|are|was|were) ?n t|previously|formerly|used to be)(?: (?!(?:and|but|now)\b)\w+){0,3} $")
 LIST_NUMBER = re.compile(r"\d+|[a-z]|[ivx]+")
 
 
@@ -143,7 +145,8 @@ def sentence_ids(text: str, known: tuple[re.Pattern[str], list[str]]) -> list[tu
     """Identifier of every known wording, with the number of the sentence that holds it.
 
     Line breaks, comment marks and bullets within a sentence do not matter, nor do other words before or
-    after the wording, such as a copyright line. Pieces without words and list numbers are not counted.
+    after the wording, such as a copyright line. Pieces without words and list numbers are not counted. The name of a
+    licence that does not or no longer apply is found as ``not-<identifier>``, which fits no rule.
     """
     pattern, names = known
     found, number = [], 0
@@ -152,9 +155,12 @@ def sentence_ids(text: str, known: tuple[re.Pattern[str], list[str]]) -> list[tu
         wording = " ".join(WORD.findall(sentence))
         if wording and not LIST_NUMBER.fullmatch(wording):
             number += 1
+            denied = joined = False
             while match := pattern.search(wording):
-                found.append((number, names[match.lastindex - 1]))
-                wording = ALSO.sub("licensed under ", wording[match.end() :])
+                name = names[match.lastindex - 1]
+                denied = name.endswith("-name") and (joined and denied or bool(DENIED.search(wording[: match.start()])))
+                found.append((number, f"not-{name}" if denied else name))
+                wording, joined = ALSO.subn("licensed under ", wording[match.end() :])
     return found
 
 

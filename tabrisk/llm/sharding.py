@@ -54,6 +54,20 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8, seed: int = 17) -> None:
-    """Write the documents to one folder per shard, ``path/shard=N``; ids must be unique."""
-    placed = docs.join(assign_shards(docs, shards, seed).select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartition("shard", F.floor(F.col("slot") / RANGE_ROWS)).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write every row to the folder of its shard, ``path/shard=N``, with all columns and in the order of the slots.
+
+    The folders are named ``shard_=N`` if the documents have a column ``shard`` themselves. Rows that repeat id,
+    source and text take the slots of that text one by one.
+    """
+    name = "shard"
+    while name in [column.lower() for column in docs.columns]:
+        name += "_"
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    same = ["doc_id", "source", "text_crc32", "size"]
+    rows = docs.select("doc_id", "source", F.crc32(text).alias("text_crc32"), (F.octet_length(text) + 1).cast("long").alias("size"), F.struct(docs.columns).alias("row"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*same).orderBy(F.xxhash64("row"))))
+    slots = assign_shards(docs, shards, seed).withColumn("copy", F.row_number().over(Window.partitionBy(*same).orderBy("shard", "slot")))
+    slots = slots.select(F.struct(*same, "copy").alias("place"), "shard", "slot")
+    placed = rows.join(slots, F.struct(*same, "copy").eqNullSafe(F.col("place")))
+    dealt = placed.repartition("shard", F.floor(F.col("slot") / RANGE_ROWS)).sortWithinPartitions("shard", "slot")
+    dealt.select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(path)

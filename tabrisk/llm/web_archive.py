@@ -5,7 +5,8 @@ store. A payload of at least ``LEAST_REPEAT`` bytes that occurs more than once i
 record with the smallest page_id; the others are revisit records that refer to it.
 
 ``read_captures`` streams archives line by line, one record in memory at a time, and checks every stored
-payload against its digest. ``capture_histories`` is the external merge: each task's captures are sorted
+payload against its SHA-256 digest, if it has one. Archives of other writers work too: records that are no captures
+(``warcinfo``, ``request``, ``metadata``) are passed over, and captures without a page number have a null page_id. ``capture_histories`` is the external merge: each task's captures are sorted
 into a run and stored, key ranges are cut so that each holds about ``RANGE_CAPTURES`` captures, and a
 loser tree merges the runs within a range by URL key, time and id. A URL captured very often spreads over
 several ranges, because time and id are part of the key.
@@ -30,6 +31,8 @@ from tabrisk.llm.store import stored
 LEAST_REPEAT = 100
 RANGE_CAPTURES = 10_000
 BLANK_LINE = "\r\n\r\n"
+#: Types of records that hold or stand for a captured payload.
+CAPTURED = {b"response", b"revisit", b"resource"}
 CAPTURE = "page_id long, url string, url_key string, captured_at string, record_type string, payload_bytes long, payload_digest string, refers_to long"
 
 
@@ -101,11 +104,17 @@ def _capture(fields: dict[bytes, bytes], block: bytes) -> tuple:
         found = re.search(rb"page:(-?\d+)", fields.get(name, b""))
         return int(found[1]) if found else None
 
-    http, _, payload = block.partition(b"\r\n\r\n")
-    digest = fields[b"warc-payload-digest"].rpartition(b":")[2].decode()
-    kind, size = fields[b"warc-type"].decode(), int(re.search(rb"(?i)content-length: *(\d+)", http)[1])
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"the payload of record {fields.get(b'warc-record-id')!r} does not match its digest")
+    kind, web = fields[b"warc-type"].decode(), b"http" in fields.get(b"content-type", b"")
+    http, _, payload = block.partition(b"\r\n\r\n") if web else (b"", b"", block)
+    method, _, digest = fields.get(b"warc-payload-digest", b"").decode().rpartition(":")
+    if kind == "revisit":
+        stated = re.search(rb"(?i)content-length: *(\d+)", http)
+        size = int(stated[1]) if stated else None
+    else:
+        size, own = len(payload), hashlib.sha256(payload).hexdigest()
+        if method == "sha256" and len(digest) == len(own) and digest != own:
+            raise ValueError(f"the payload of record {fields.get(b'warc-record-id')!r} does not match its digest")
+        digest = own
     url = fields[b"warc-target-uri"].decode() if b"warc-target-uri" in fields else None
     time = fields[b"warc-date"].decode() if b"warc-date" in fields else None
     return number(b"warc-record-id"), url, url_key(url), time, kind, size, digest, number(b"warc-refers-to")
@@ -122,6 +131,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for fields, block in _records(line for part in batches for line in part.column(0).to_pylist()):
+            if fields[b"warc-type"] not in CAPTURED:
+                continue
             rows.append(_capture(fields, block))
             if len(rows) == 1000:
                 yield batch(rows)

@@ -96,6 +96,15 @@ def test_exact_duplicate_state_goes_on_in_a_later_run(spark, docs):
     assert (later[7].keep_id, later[7].group_size) == (3, 2)
 
 
+def test_colliding_digests_stay_apart_over_feeds(spark):
+    folder = fresh_path(spark, "feeds-test")
+    feeds = [[(1, "apple pie")], [(2, "avocado")], [(3, "avocado "), (4, "apple pie"), (5, "bread")]]
+    for rows in feeds:
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = exact_duplicates.exact_duplicate_groups(docs, folder, lambda text: exact_duplicates.F.substring(text, 1, 1)).collect()
+    assert {row.doc_id: (row.keep_id, row.group_size) for row in found} == {1: (1, 2), 2: (3, 2), 3: (3, 2), 4: (1, 2), 5: (5, 1)}
+
+
 def test_decontamination_finds_every_window(spark, docs, none):
     text = docs.where("doc_id = 5").first().text
     items = [(1, " ".join(text.encode().upper().decode().split()[50:80])), (2, "One"), (3, None), (None, "one"), (4, "?!"), (5, "not in any text at all")]
@@ -173,6 +182,23 @@ def test_shards_are_even_and_hold_the_mixture(spark, docs, none):
     assert sharding.assign_shards(docs).count() == docs.count() and sharding.assign_shards(none).count() == 0
 
 
+def test_shards_hold_every_row_once(spark):
+    """Repeated rows, rows without an id and a column of the folders' name."""
+    rows = [(i % 20 or None, "same" if i % 3 else None, "ab"[i % 2], i % 4) for i in range(60)]
+    path = fresh_path(spark, "shards-test")
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string, source string, shard int"), path, 4)
+    found = spark.read.parquet(path)
+    assert sorted(map(str, found.drop("shard_").collect())) == sorted(map(str, spark.createDataFrame(rows, "doc_id long, text string, source string, shard int").collect()))
+    assert [row["count"] for row in found.groupBy("shard_").count().collect()] == [15] * 4
+
+
+def test_spans_are_cut_whatever_the_columns_are_called(spark):
+    docs = spark.createDataFrame([(1, "one two, three four", 7), (None, "one two", 8), (2, None, 9)], "doc_id long, text string, cut int")
+    benchmark = spark.createDataFrame([(1, "Two three")], "item_id long, text string")
+    found = {row.cut: row.text for row in decontamination.remove_spans(docs, benchmark).collect()}
+    assert found == {7: "one four", 8: "one two", 9: None}
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     """Made-up insults mark the toxic texts."""
     draw = random.Random(1)
@@ -242,6 +268,11 @@ def test_licences_in_wrapped_notices():
 @pytest.mark.parametrize("text, expected", [
     ("This project is licensed under the MIT License - see the LICENSE.md file", ["MIT"]),
     ("This project is not licensed under the MIT License.", []),
+    ("This project is not currently licensed under the MIT License.", []),
+    ("Previously released under the GPLv2; now proprietary.", []),
+    ("It was never distributed under the Apache License 2.0 or the MIT License.", []),
+    ("No longer under the GPL but now licensed under the MIT License.", ["MIT"]),
+    ("Permission is granted under the terms of the MIT license.", ["MIT"]),
     ("# Example\n\n## Licence\n\nMIT\n", ["MIT"]),
     ("SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
     ("License: GPL-2+", ["GPL-2.0-or-later"]),
@@ -273,6 +304,22 @@ def test_archives_round_trip_in_key_order(spark):
     assert keys == sorted(keys)
 
 
+def test_archives_of_other_writers(spark):
+    """A made-up archive with an information record first, a request, and a response without a digest."""
+    def record(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0>", "WARC-Date: 2024-01-01T00:00:00Z", *fields, f"Content-Length: {len(block)}"]
+        return "\r\n".join(head) + "\r\n\r\n" + block + "\r\n\r\n"
+
+    target, http = "WARC-Target-URI: http://a.org/", "Content-Type: application/http; msgtype=response"
+    text = record("warcinfo", "software: test\r\n") + record("request", "GET / HTTP/1.1\r\n\r\n", target) + record("response", "HTTP/1.1 200 OK\r\n\r\nhello", target, http)
+    text += record("revisit", "HTTP/1.1 304 Not Modified\r\n\r\n", target, http, "WARC-Payload-Digest: sha1:ABC") + record("resource", "plain", target, "Content-Type: text/plain")
+    path = fresh_path(spark, "foreign-archive")
+    spark.createDataFrame([(text[:-4],)], "value string").coalesce(1).write.option("lineSep", "\r\n\r\n").text(path)
+    found = web_archive.read_captures(spark, path).collect()
+    assert [(row.page_id, row.url_key, row.record_type, row.payload_bytes) for row in found] == [(None, "org,a)/", "response", 5), (None, "org,a)/", "revisit", None), (None, "org,a)/", "resource", 5)]
+    assert [row.payload_digest for row in found] == [hashlib.sha256(b"hello").hexdigest(), "ABC", hashlib.sha256(b"plain").hexdigest()]
+
+
 def test_loser_tree_merges_runs():
     draw = random.Random(2)
     for _ in range(100):
