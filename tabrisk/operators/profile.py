@@ -19,6 +19,7 @@ from tabrisk.functions.normal import norm_pdf, norm_sf, with_norm_ppf
 from tabrisk.operators.ranking import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
+RANK_STRETCH = 10_000
 
 
 def to_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = (),
@@ -325,15 +326,18 @@ def shapiro_wilk(df: DataFrame, cols: Sequence[str], n_buckets: int | None = Non
     """Shapiro-Wilk W and p-value per column by Royston's approximation (AS R94).
 
     Sorted ranks come from ranked distinct values; each distinct value is expanded to the ranks it
-    holds (the column's size in rows, spread over all tasks) to sum the weighted order statistics.
+    holds (the column's size in rows) to sum the weighted order statistics. That happens in stretches of
+    ``RANK_STRETCH`` ranks, so a value that very many rows share spreads over all tasks too.
     W and p are null when n < 3 or all values are equal.
     """
     long = to_long(df, cols)
     ranked = ranked_value_counts(long, n_buckets=n_buckets)
     n = F.col("cnt_total").cast("double")
-    ranks = ranked.select("column", "value", "cnt_total",
-                          F.explode(F.sequence(F.col("cnt_before") + 1, F.col("cnt_before") + F.col("cnt")))
-                          .alias("i"))
+    end = F.col("cnt_before") + F.col("cnt")
+    stretches = ranked.select("column", "value", "cnt_total", end.alias("end"),
+                              F.explode(F.sequence(F.col("cnt_before") + 1, end, F.lit(RANK_STRETCH).cast("bigint"))).alias("first"))
+    ranks = stretches.repartition("column", "first").select(
+        "column", "value", "cnt_total", F.explode(F.sequence("first", F.least("end", F.col("first") + RANK_STRETCH - 1))).alias("i"))
     probs = ranks.withColumn("_p", (F.col("i").cast("double") - 0.375) / (n + 0.25))
     with_m = with_norm_ppf(probs, "_p", "m")
     i, nn = F.col("i"), F.col("cnt_total")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabrisk.schema import RAW_MEASURES
@@ -21,6 +21,28 @@ _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV files at ``path``: (file_name, line_no, line, received_at), numbered from 1 in each file.
+
+    received_at is the time a file was last changed. A large file is read in blocks by many tasks; lines are
+    numbered within their block, and the blocks' line counts give each block its first number.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("received_at"))
+    counts = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file_name", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_start"))
+    own = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_order"))
+    numbered = lines.withColumn("_own", own).join(starts, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_start") + F.col("_own")).cast("int").alias("line_no"), "line", "received_at")
+
+
+def read_exam_files(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed exam rows of headed CSV files: file_name, line_no, the measures and received_at."""
+    return typed_rows(split_fields(read_lines(spark, path)))
+
+
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Only the lines of each file's latest delivery (greatest received_at)."""
     latest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
