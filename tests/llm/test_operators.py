@@ -212,6 +212,22 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert toxicity.score(docs, toxicity.fit(none, labels)).select("score").distinct().count() == 1
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch):
+    """Each made-up insult occurs in two texts only, so that a part of the labels would miss most of them."""
+    monkeypatch.setattr(toxicity, "REPLICA", 300)
+    words = ["".join(chr(97 + (i * p) % 26) for p in (3, 5, 7, 11, 17)) + str(i) for i in range(800)]
+    table = [(i, "en", f"some calm words about day {i % 90} " + (words[i // 4] if i % 2 else "and night")) for i in range(1600)]
+    docs = spark.createDataFrame(table, "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1600)], "doc_id long, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "_untrained", lambda counts, clean, toxic, *rest, plain=toxicity._untrained: seen.append(clean + toxic) or plain(counts, clean, toxic, *rest))
+    model = toxicity.fit(docs, labels)
+    assert 1100 < seen[0] < 1300  # all but the quarter that calibrates
+    scores = toxicity.score(docs, model).collect()
+    assert np.mean([row.toxic == (row.doc_id % 2 == 1) for row in scores]) > 0.95
+    assert np.array_equal(model.embeddings, toxicity.fit(docs.repartition(5), labels).embeddings)
+
+
 def test_licences_follow_the_first_rule_that_fits(spark, none):
     names = {name: wording for name, wording in licenses.SENTENCES.items()}
     texts = [names["bsd-intro"] + ":\n\n1. " + names["bsd-source"] + ".\n2. " + names["bsd-binary"] + ".", "Some prose.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0. More", "the MIT licence is short", None, ""]
