@@ -11,21 +11,21 @@ from tabrisk.operators.profile import exact_quantiles, to_long, value_counts
 
 
 def carried_forward(df: DataFrame, cols: Sequence[str], by: str, time: str, key: str) -> DataFrame:
-    """``key`` and, for each column, ``<column>_before``: its last value in earlier rows of the same ``by`` group.
+    """``df`` with, for each of ``cols``, ``<column>_before``: its last value in earlier rows of the same ``by`` group.
 
-    Earlier means by ``time``, then ``key``. Each group is cut into calendar months that are read apart; what a
-    month leaves behind reaches the later ones through a table with a row for each group and month, so a group
-    with very many rows is not read by one task.
+    Earlier means by ``time``, then ``key``; rows without a key or group are left out. Each group is cut into calendar
+    months that are read apart; what a month leaves behind reaches the later ones through a table with a row for each
+    group and month, so a group with very many rows is not read by one task.
     """
-    month = F.trunc(time, "month")
-    rows = df.select(by, key, time, month.alias("_month"), *cols)
-    within = Window.partitionBy(by, "_month").orderBy(time, key).rowsBetween(Window.unboundedPreceding, -1)
-    near = rows.select(by, "_month", key, *[F.last(c, ignorenulls=True).over(within).alias(f"_near_{c}") for c in cols])
-    lasts = [F.max(F.when(F.col(c).isNotNull(), F.struct(time, key, F.col(c).alias("value")))).alias(c) for c in cols]
-    months = rows.groupBy(by, "_month").agg(*lasts)
+    order = Window.partitionBy(by, "_month").orderBy(time, key)
+    within = order.rowsBetween(Window.unboundedPreceding, -1)
+    near = df.withColumn("_month", F.trunc(time, "month")).select(
+        "*", *[F.last(c, ignorenulls=True).over(within).alias(f"_near_{c}") for c in cols], F.lead(F.lit(False), 1, True).over(order).alias("_ends_month"))
+    months = near.where("_ends_month").select(by, "_month", *[F.coalesce(c, f"_near_{c}").alias(c) for c in cols])
     before = Window.partitionBy(by).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    far = months.select(by, "_month", *[F.last(F.col(c)["value"], ignorenulls=True).over(before).alias(f"_far_{c}") for c in cols])
-    return near.join(far, [by, "_month"]).select(key, *[F.coalesce(f"_near_{c}", f"_far_{c}").alias(f"{c}_before") for c in cols])
+    far = months.select(by, "_month", *[F.last(c, ignorenulls=True).over(before).alias(f"_far_{c}") for c in cols])
+    return near.where(F.col(key).isNotNull()).join(far, [by, "_month"]).select(
+        *df.columns, *[F.coalesce(f"_near_{c}", f"_far_{c}").alias(f"{c}_before") for c in cols])
 
 
 def typical_values(df: DataFrame, numeric: Sequence[str], coded: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def fill_missing(df: DataFrame, present: Mapping[str, Column], numeric: Sequence
     typical = typical_values(known, numeric, [c for c in cols if c not in numeric])
     # One row with a number for each column.
     usual = typical.agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"{c}_usual") for c in cols])
-    wide = known.join(carried_forward(known, cols, by, time, key), key).join(F.broadcast(usual), how="cross")
+    wide = carried_forward(known, cols, by, time, key).join(F.broadcast(usual), how="cross")
     gaps = [F.col(c).isNull() for c in cols]
     earlier = [gap & F.col(f"{c}_before").isNotNull() for gap, c in zip(gaps, cols)]
     overall = [gap & F.col(f"{c}_before").isNull() & F.col(f"{c}_usual").isNotNull() for gap, c in zip(gaps, cols)]

@@ -68,3 +68,10 @@ def test_gaps_are_filled_from_earlier_rows_then_from_all(spark):
                 everyone += 1
         own = found[row[0]]
         assert (own.a, own.b, own.c, own.from_patient, own.from_all) == (*expected, None, patient, everyone)
+
+
+def test_rows_with_gaps_are_not_joined_to_themselves_by_key(spark):
+    table = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1), 2.0, 1)], "exam_id long, patient_id long, exam_ts timestamp, a double, b int")
+    filled = fill_missing(table, {n: F.col(n) for n in "ab"}, ["a"], "patient_id", "exam_ts", "exam_id")
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join Inner, (exam_id" in line]
