@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabrisk.operators import cleaning
 from tabrisk.operators.comparison import compare_runs, recall_thresholds, screening_report, sign_test
 from tabrisk.operators.imputation import fill_missing
 
@@ -75,3 +76,11 @@ def test_rows_with_gaps_are_not_joined_to_themselves_by_key(spark):
     filled = fill_missing(table, {n: F.col(n) for n in "ab"}, ["a"], "patient_id", "exam_ts", "exam_id")
     plan = filled._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join Inner, (exam_id" in line]
+
+
+def test_duplicates_report_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "TASK_ROWS", 10)
+    table = spark.range(400).selectExpr("id div 4 exam_id", "id % 4 div 2 loaded_at", "0 site_id", "if(id % 8 = 7 or id % 8 = 6, 1, 0) a")
+    report = cleaning.duplicates_report(table, measures=["a"])
+    assert "RepartitionByExpression [exam_id" in (plan := report._jdf.queryExecution().optimizedPlan().toString()) and "], 40" in plan
+    assert [tuple(row) for row in report.collect()] == [(0, 400, 200, 100, 50)]
