@@ -61,6 +61,30 @@ def test_near_duplicates_link_what_overlaps_enough(docs, texts, none):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_near_duplicates_of_one_text_are_linked_without_comparing_all_pairs(spark):
+    """Made-up copies of one text with words changed at random, most of them too different to be linked with each other."""
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    copies = {i: [f"{i}x{k}" if draw.random() < i % 8 / 100 else word for k, word in enumerate(base)] for i in range(400)}
+    for i in range(300, 320):  # a second family inside the first, and two texts that only a changed copy connects
+        copies[i] = [*copies[7][:140], *copies[i][140:]]
+    sets = {i: shingles(" ".join(words), 3) for i, words in copies.items()}
+    lead = {i: i for i in sets}
+    links = [(i, j) for i in sets for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    while any(lead[i] != lead[j] for i, j in links):
+        for i, j in links:
+            lead[i] = lead[j] = min(lead[i], lead[j])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in copies.items()], "doc_id long, text string").repartition(4)
+    found = {row.doc_id: row.component_id for row in near_duplicates.near_duplicate_groups(docs, 3, 85).collect()}
+    assert found == lead
+    apart = len(set(lead.values()))
+    assert apart > 50
+    families = spark.createDataFrame([(i, 0) for i in copies], "doc_id long, family long")
+    members = near_duplicates._members(docs, families, 3, 85)
+    pairs = near_duplicates._candidates(members, spark.createDataFrame(list(lead.items()), "node long, component long"), 85)
+    assert pairs.count() < apart
+
+
 def test_near_duplicates_at_the_threshold_are_not_missed(spark):
     """Made-up pairs that share exactly 80 of 100 words."""
     pairs = 3000
